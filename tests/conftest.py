@@ -76,18 +76,18 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def _sort_key(row):
+    return tuple((v is None, "" if v is None else str(_norm(v)) if not isinstance(v, (int, float)) or isinstance(v, bool) else "", 0.0 if v is None or isinstance(v, bool) or not isinstance(v, (int, float)) else float(v)) for v in row)
+
+
 def assert_rows_match(spark_rows, sql_rows, columns):
     """Compare two row lists as multisets, with a float tolerance."""
-    def key(r):
-        return tuple((v is None, str(type(v)), _norm(v)) if not isinstance(v, float) else (v is None, "f", 0) for v in r)
-
-    a = sorted((tuple(r) for r in spark_rows), key=lambda r: tuple(str(_norm(v)) if not isinstance(v, float) else "" for v in r))
-    b = sorted((tuple(r) for r in sql_rows), key=lambda r: tuple(str(_norm(v)) if not isinstance(v, float) else "" for v in r))
+    a = sorted((tuple(r) for r in spark_rows), key=_sort_key)
+    b = sorted((tuple(r) for r in sql_rows), key=_sort_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for ra, rb in zip(a, b):
         for c, x, y in zip(columns, ra, rb):
             assert _close(x, y), f"column {c}: spark {x!r} vs sql {y!r}\nspark row {ra}\nsql row {rb}"
-    del key
 
 
 def check_against_sql(spark, df, folder, sql):

@@ -631,3 +631,58 @@ FROM users u LEFT JOIN window_events w ON u.user_id = w.user_id GROUP BY u.user_
 def approx_num_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct instruments each user viewed or traded."""
     return behaviour.approx_num_unique(Inputs(spark, folder).events)
+
+
+def entity_set_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Null keys, repeated keys and orphan references across the raw tables."""
+    from whalewatch.operators.integrity import Reference, entity_set_integrity as check
+
+    t = Inputs(spark, folder).raw
+    tables = {n: t[n] for n in ("accounts", "app_events", "payments", "trades", "user_labels", "instruments")}
+    keys = {"accounts": "user_id", "app_events": "event_id", "payments": "payment_id",
+            "trades": "trade_id", "instruments": "instrument_id"}
+    refs = [Reference(n, "user_id", "accounts", "user_id")
+            for n in ("app_events", "payments", "trades", "user_labels")]
+    refs += [Reference(n, "instrument_id", "instruments", "instrument_id") for n in ("app_events", "trades")]
+    return check(tables, keys, refs)
+
+
+def _key_sql(table: str, key: str) -> str:
+    return f"""SELECT '{table}' AS entity, '{key}' AS "column", 'null_key' AS "check",
+  CAST(count(*) FILTER (WHERE {key} IS NULL) AS BIGINT) AS bad_rows, CAST(count(*) AS BIGINT) AS total_rows FROM {table}
+UNION ALL
+SELECT '{table}', '{key}', 'duplicate_key',
+  CAST(coalesce(sum(n) FILTER (WHERE k IS NOT NULL AND n > 1), 0) AS BIGINT), CAST(coalesce(sum(n), 0) AS BIGINT)
+FROM (SELECT {key} AS k, count(*) AS n FROM {table} GROUP BY {key}) g"""
+
+
+def _orphan_sql(table: str, col: str, parent: str, key: str) -> str:
+    return f"""SELECT '{table}', '{col}', 'orphan',
+  CAST(count(*) FILTER (WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = c.{col})) AS BIGINT),
+  CAST(count(*) AS BIGINT) FROM {table} c"""
+
+
+ENTITY_SET_INTEGRITY_SQL = "\nUNION ALL\n".join(
+    [_key_sql(t, k) for t, k in (("accounts", "user_id"), ("app_events", "event_id"), ("payments", "payment_id"),
+                                 ("trades", "trade_id"), ("instruments", "instrument_id"))]
+    + [_orphan_sql(t, "user_id", "accounts", "user_id") for t in ("app_events", "payments", "trades", "user_labels")]
+    + [_orphan_sql(t, "instrument_id", "instruments", "instrument_id") for t in ("app_events", "trades")]
+)
+
+# Caller-given SQL of the extract job: monthly signups and their first-window
+# activity per platform, written in SQL both Spark and DuckDB accept.
+EXTRACT_EXAMPLE_SQL = """SELECT lower(trim(a.platform)) AS platform, CAST(count(*) AS BIGINT) AS n_accounts,
+       CAST(count(e.user_id) AS BIGINT) AS n_active
+FROM accounts a
+LEFT JOIN (SELECT DISTINCT user_id FROM app_events WHERE lower(trim(event_type)) = 'trade_open') e
+  ON a.user_id = e.user_id
+GROUP BY lower(trim(a.platform))"""
+
+SQL_EXTRACT_SQL = EXTRACT_EXAMPLE_SQL
+
+
+def sql_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Caller-given SQL over the registered raw tables."""
+    from whalewatch.sources.extract import sql_extract as run
+
+    return run(spark, folder, EXTRACT_EXAMPLE_SQL)
