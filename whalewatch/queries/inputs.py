@@ -2,14 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame, SparkSession
-
 from whalewatch.config import Range
-from whalewatch.session import configure
-from whalewatch.sources import ingest
-from whalewatch.sources.tables import Tables
+from whalewatch.sources.catalog import Sources as Inputs
 
 # Every signup the app has had: the default range of the entity jobs.
 ALL_SIGNUPS = Range("2014-07-01", "2018-11-30")
@@ -18,56 +12,4 @@ ALL_SIGNUPS = Range("2014-07-01", "2018-11-30")
 TRAIN_RANGE = Range("2014-07-01", "2018-05-31")
 SCORE_RANGE = Range("2018-06-01", "2018-11-30")
 
-
-class Inputs:
-    """Raw tables of a folder and their cleaned versions, built lazily."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        configure(spark)
-        self.spark = spark
-        self.folder = folder
-        self.raw = Tables(spark, folder)
-
-    @cached_property
-    def accounts(self) -> DataFrame:
-        return self.raw.accounts
-
-    @cached_property
-    def accounts_clean(self) -> DataFrame:
-        return ingest.accounts_ingest(self.raw.accounts)
-
-    @cached_property
-    def events_ingested(self) -> tuple[DataFrame, DataFrame]:
-        return ingest.events_ingest(self.raw.app_events)
-
-    @property
-    def events(self) -> DataFrame:
-        return self.events_ingested[0]
-
-    @cached_property
-    def payments(self) -> DataFrame:
-        return self.raw.payments
-
-    @cached_property
-    def trades_ingested(self) -> tuple[DataFrame, DataFrame]:
-        return ingest.trades_ingest(self.raw.trades)
-
-    @property
-    def trades(self) -> DataFrame:
-        return self.trades_ingested[0]
-
-    @cached_property
-    def quotes(self) -> DataFrame:
-        return ingest.index_quotes_ingest(self.raw.index_quotes)
-
-    @cached_property
-    def labels(self) -> DataFrame:
-        return ingest.dedupe_labels(self.raw.user_labels)
-
-    @property
-    def instruments(self) -> DataFrame:
-        return self.raw.instruments
-
-    @property
-    def published_scores(self) -> DataFrame:
-        return self.raw.published_scores
+__all__ = ["ALL_SIGNUPS", "TRAIN_RANGE", "SCORE_RANGE", "Inputs"]
