@@ -50,6 +50,15 @@ def build_entities(
         moments = cohorts.fit_moments(quotes, start, end)
     in_range = users.users_in_range(accounts, start, end)
     kept = users.cohort_cap(in_range, cap, seed)
+    return entities_for_users(spark, kept, accounts_clean, events, payments, quotes, start, end, moments,
+                              window_days)
+
+
+def entities_for_users(
+    spark: SparkSession, kept: DataFrame, accounts_clean: DataFrame, events: DataFrame, payments: DataFrame,
+    quotes: DataFrame, start: str, end: str, moments: cohorts.Moments, window_days: int = WINDOW_DAYS,
+) -> RangeEntities:
+    """Entities of given users (user_id, signup_ts, cohort_id) who signed up in [start, end]."""
     wev = behaviour.window_events_with_signup(kept, events, window_days, start, end)
     coh = cohorts.cohorts_entity(spark, quotes, start, end, moments)
     merged = users.merge_user_features(
