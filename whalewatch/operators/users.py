@@ -79,14 +79,14 @@ def first_deposits(payments: DataFrame) -> DataFrame:
 
     A payment counts when its kind is deposit and any of its rows reached
     'completed', even if later reversed. The first is the earliest created,
-    ties by payment id.
+    ties by payment id. A payment is a user's own rows of a payment id, so
+    an id that two users' rows share never moves a deposit between them.
     """
     counted = (
         payments.where(lower_trim("kind") == "deposit")
-        .groupBy("payment_id")
+        .groupBy("payment_id", "user_id")
         .agg(
             F.max((lower_trim("status") == "completed").cast("int")).alias("_completed"),
-            F.first("user_id").alias("user_id"),
             F.min("created_ts").alias("created_ts"),
             F.max(nan_to_null("amount_eur")).alias("amount_eur"),
         )

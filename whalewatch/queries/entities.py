@@ -152,11 +152,11 @@ TIME_TO_EVENT_CTE = """time_to AS (
 )"""
 
 DEPOSITS_CTE = """counted_deposits AS (
-  SELECT payment_id, min(user_id) AS user_id, min(created_ts) AS created_ts,
+  SELECT payment_id, user_id, min(created_ts) AS created_ts,
          max(CASE WHEN isnan(amount_eur) THEN NULL ELSE amount_eur END) AS amount_eur
   FROM payments
   WHERE nullif(lower(trim(kind)), '') = 'deposit'
-  GROUP BY payment_id
+  GROUP BY payment_id, user_id
   HAVING bool_or(lower(trim(status)) = 'completed')
 ),
 first_deposit AS (

@@ -208,7 +208,7 @@ def latest_run(published: DataFrame) -> DataFrame:
     return published.where(F.col("report_date") == F.lit(last))
 
 
-LATEST_RUN_SQL = "SELECT * FROM published_scores WHERE report_date = (SELECT max(report_date) FROM published_scores)"
+LATEST_REPORT_ROWS_SQL = "SELECT * FROM published_scores WHERE report_date = (SELECT max(report_date) FROM published_scores)"
 
 
 def predictions_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +220,7 @@ def predictions_csv(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_predictions_csv(spark, out)
 
 
-PREDICTIONS_CSV_SQL = LATEST_RUN_SQL
+PREDICTIONS_CSV_SQL = LATEST_REPORT_ROWS_SQL
 
 
 def _table_from_published(spark: SparkSession, folder: str) -> tuple[sinks.PredictionTable, DataFrame]:
@@ -239,7 +239,7 @@ def table_load(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-TABLE_LOAD_SQL = f"SELECT * FROM published_scores UNION ALL {LATEST_RUN_SQL}"
+TABLE_LOAD_SQL = f"SELECT * FROM published_scores UNION ALL {LATEST_REPORT_ROWS_SQL}"
 
 
 def published_scores_cleanup(spark: SparkSession, folder: str) -> DataFrame:

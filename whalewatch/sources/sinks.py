@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from whalewatch.sources.schemas import PREDICTION_COLUMNS, PUBLISHED_SCORES
@@ -90,12 +90,12 @@ class PredictionTable:
         cur = self.current()
         seq = 1 if cur is None else cur[0] + 1
         version = f"v{seq:012d}-{uuid.uuid4().hex[:8]}"
-        obs = Observation(f"rows_{version}")
-        counted = df.select(*PREDICTION_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("errorifexists").parquet(f"{self.root}/{version}")
+        df.select(*PREDICTION_COLUMNS).write.mode("errorifexists").parquet(f"{self.root}/{version}")
+        # Parquet footers hold row counts, so this count reads no data pages.
+        written = self.spark.read.parquet(f"{self.root}/{version}").count()
         record = self.spark.createDataFrame([(version,)], "version string")
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{self.COMMITS}/seq={seq}")
-        return int(obs.get["rows"])
+        return written
 
 
 def table_load(table: PredictionTable, new_rows: DataFrame, truncate: bool = False) -> int:
@@ -106,11 +106,10 @@ def table_load(table: PredictionTable, new_rows: DataFrame, truncate: bool = Fal
     that fails before the commit leaves the table unchanged.
     """
     new = new_rows.select(*PREDICTION_COLUMNS)
-    written = Observation("rows_loaded")
-    new = new.observe(written, F.count(F.lit(1)).alias("rows"))
-    content = new if truncate or not table.exists() else table.read().unionByName(new)
-    table.replace(content)
-    return int(written.get["rows"])
+    if truncate or not table.exists():
+        return table.replace(new)
+    before = table.read().count()
+    return table.replace(table.read().unionByName(new)) - before
 
 
 def dedupe_by_key(rows: DataFrame) -> DataFrame:
