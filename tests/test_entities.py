@@ -52,6 +52,20 @@ def test_cohort_cap_is_repeatable(spark):
     assert users.cohort_cap(u, None).count() == 300
 
 
+def test_cohort_cap_matches_brute_force(spark):
+    import hashlib
+
+    rows = [(i, T0, f"c{i % 4}") for i in range(2000)]
+    u = spark.createDataFrame(rows, "user_id long, signup_ts timestamp_ntz, cohort_id string")
+    got = {r.user_id for r in users.cohort_cap(u, 37, 5, buckets=8).collect()}
+    want = set()
+    for c in range(4):
+        members = [i for i in range(2000) if i % 4 == c]
+        members.sort(key=lambda i: (int(hashlib.md5(f"5:cap:{i}".encode()).hexdigest()[:8], 16), i))
+        want |= set(members[:37])
+    assert got == want
+
+
 def test_users_in_range_counts_whole_till_day(spark):
     acc = spark.createDataFrame([(1, dt.datetime(2016, 1, 31, 23, 59, 59)), (2, dt.datetime(2016, 2, 1, 0, 0)),
                                  (1, dt.datetime(2016, 1, 20, 0, 0))], "user_id long, signup_ts timestamp_ntz")

@@ -54,6 +54,43 @@ def observation_window(
     return window_events_with_signup(users, events, days, start, end).select(*WINDOW_EVENT_COLUMNS)
 
 
+DAILY_COLUMNS = ("transaction_id", "user_id", "date", "n_events", "n_trades", "n_logins", "amount", "stake",
+                 "deposited", "traded")
+
+
+def daily_with_first_times(window_events: DataFrame) -> DataFrame:
+    """Daily rows plus, per day, the first time of each key event type.
+
+    One aggregation pass over the window events yields both the daily rows
+    and, through the per-day first times, each user's time-to-event.
+    """
+    from whalewatch.config import TIME_TO_EVENTS
+
+    t = F.col("event_type")
+    daily = window_events.groupBy("user_id", F.to_date("event_ts").alias("date")).agg(
+        F.first("signup_ts").alias("signup_ts"),
+        *_daily_aggs(t),
+        *[F.min(F.when(t == typ, F.col("event_ts"))).alias(f"first_{name}") for name, typ in TIME_TO_EVENTS],
+    )
+    return daily.select(_transaction_id(), "*")
+
+
+def _transaction_id():
+    return F.concat_ws("_", F.col("user_id").cast("string"), F.date_format("date", "yyyy-MM-dd")).alias("transaction_id")
+
+
+def _daily_aggs(t):
+    return [
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_if(t == "trade_open").alias("n_trades"),
+        F.count_if(t == "login").alias("n_logins"),
+        F.coalesce(F.sum(F.when(t == "deposit", F.col("amount"))), F.lit(0.0)).alias("amount"),
+        F.coalesce(F.sum(F.when(t == "trade_open", F.col("amount"))), F.lit(0.0)).alias("stake"),
+        F.bool_or(t == "deposit").alias("deposited"),
+        F.bool_or(t == "trade_open").alias("traded"),
+    ]
+
+
 def daily_transactions(window_events: DataFrame) -> DataFrame:
     """One row per user and active calendar day of the window."""
     t = F.col("event_type")

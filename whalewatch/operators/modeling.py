@@ -59,8 +59,10 @@ def _with_class_count(df: DataFrame, n_classes: int) -> DataFrame:
 def forest(problem_type: str, n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED,
            weight_col: str | None = None, bootstrap: bool = True):
     check_problem_type(problem_type)
+    # More memory per pass lets each pass over the data grow more nodes;
+    # cached node ids spare re-walking the trees for every row at depth.
     args = dict(featuresCol="features", labelCol="label", numTrees=n_trees, maxDepth=max_depth,
-                seed=seed, bootstrap=bootstrap)
+                seed=seed, bootstrap=bootstrap, maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     if weight_col:
         args["weightCol"] = weight_col
     if problem_type == REGRESSION:
@@ -178,20 +180,27 @@ def _fold_metrics(pred: DataFrame, problem_type: str) -> dict:
 
 
 def cross_validate(rows: DataFrame, feature_columns: list[str], problem_type: str, k: int = 5,
-                   n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> DataFrame:
+                   n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED,
+                   parallelism: int = 5) -> DataFrame:
     """Mean and population deviation of fold metrics over ``k`` seeded fits.
 
     Folds are stratified by class for classification. One fit per fold is
     shared by all metrics of that fold.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     check_problem_type(problem_type)
     folded = assign_folds(rows, k, seed, stratify=problem_type != REGRESSION).cache()
-    per_fold = []
-    for i in range(k):
+
+    def one(i: int) -> dict:
         model = fit_forest(folded.where(F.col("fold") != i), feature_columns, problem_type,
                            n_trees, max_depth, seed)
-        per_fold.append(_fold_metrics(predict(model, folded.where(F.col("fold") == i), problem_type),
-                                      problem_type))
+        return _fold_metrics(predict(model, folded.where(F.col("fold") == i), problem_type), problem_type)
+
+    # The fold fits are independent Spark jobs; running them side by side
+    # keeps the cluster busy while each fit waits on its small stages.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        per_fold = list(pool.map(one, range(k)))
     folded.unpersist()
     out = []
     for metric in per_fold[0]:

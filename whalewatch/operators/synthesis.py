@@ -263,6 +263,10 @@ def _agg_expr(f: Feature) -> Column:
         return F.count(F.lit(1))
     x = _value_expr(f.base)
     if f.primitive == "NUM_UNIQUE":
+        if f.base.kind == "transform":
+            # calendar parts have at most 53 values: a set needs no expansion
+            # of the rows and no second shuffle, unlike exact distinct counts
+            return F.size(F.collect_set(x)).cast("bigint")
         return F.count_distinct(x)
     return AGGREGATIONS[f.primitive].fn(x)
 
@@ -272,6 +276,18 @@ def _empty_default(f: Feature) -> Column | None:
     return None if agg.empty is None else F.lit(agg.empty)
 
 
+def _with_defaults(df: DataFrame, feats: list[Feature], cast: str | None) -> DataFrame:
+    """Empty-group defaults (0 for sums and counts) in one projection."""
+    fill = {}
+    for f in feats:
+        d = _empty_default(f)
+        if d is not None:
+            fill[f.safe or safe_name(f.name)] = d if cast is None else d.cast(cast)
+    if not fill:
+        return df
+    return df.select(*[F.coalesce(F.col(c), fill[c]).alias(c) if c in fill else F.col(c) for c in df.columns])
+
+
 def compute(es: EntitySet, features: list[Feature]) -> DataFrame:
     """The target's rows with exactly the given (non-encoded) features.
 
@@ -293,11 +309,7 @@ def compute(es: EntitySet, features: list[Feature]) -> DataFrame:
     if child_aggs or partials:
         g = c.df.groupBy(F.col(es.child_key).alias(tk)).agg(*child_aggs, *partials)
         frame = frame.join(g, tk, "left")
-        for f in child_feats:
-            col = f.safe or safe_name(f.name)
-            d = _empty_default(f)
-            if d is not None:
-                frame = frame.withColumn(col, F.coalesce(F.col(col), d))
+        frame = _with_defaults(frame, child_feats, cast=None)
 
     # parent level: own columns, transforms, aggregates of the target and of the child
     direct = [f for f in need if f.kind == "direct"]
@@ -315,11 +327,7 @@ def compute(es: EntitySet, features: list[Feature]) -> DataFrame:
                 *[_from_partials(f, tags[f]).alias(f.safe or safe_name(f.name)) for f in over_child],
             )
             parent = parent.join(level, p.index, "left")
-            for f in over_target + over_child:
-                col = f.safe or safe_name(f.name)
-                d = _empty_default(f)
-                if d is not None:
-                    parent = parent.withColumn(col, F.coalesce(F.col(col), d.cast("double")))
+            parent = _with_defaults(parent, over_target + over_child, cast="double")
         renamed = parent.select(
             F.col(p.index).alias(pk),
             *[F.col(f.base.safe or safe_name(f.base.name)).alias(f.safe) for f in direct],
@@ -471,7 +479,9 @@ def feature_synthesis(es: EntitySet, max_depth: int = 2, top_n: int = TOP_N) ->
     feats = synthesize(es, max_depth)
     raw = compute(es, feats)
     categorical = [f for f in feats if f.dtype == "categorical"]
-    vocab = fit_vocabularies(raw, categorical, top_n)
+    # Vocabularies come from a plan of the categorical features alone, which
+    # here are user and cohort columns: the child is not scanned for them.
+    vocab = fit_vocabularies(compute(es, categorical), categorical, top_n)
     model_feats = []
     for f in feats:
         if f.dtype == "categorical":

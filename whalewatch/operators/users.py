@@ -42,18 +42,28 @@ def users_in_range(accounts: DataFrame, start: str, end: str) -> DataFrame:
     return users.select("user_id", "signup_ts", cohort_id(F.col("signup_ts")).alias("cohort_id"))
 
 
-def cohort_cap(users: DataFrame, n: int | None = COHORT_CAP, seed: int = SEED) -> DataFrame:
+def cohort_cap(users: DataFrame, n: int | None = COHORT_CAP, seed: int = SEED, buckets: int = 64) -> DataFrame:
     """Keep at most ``n`` users per cohort by a repeatable pseudo-random rank.
 
-    The rank filter runs as a window group limit, so each map task forwards
-    at most ``n`` rows per cohort before the shuffle, however large a cohort.
+    Users are ranked by ``h`` (an MD5 draw of seed and user id), then user id.
+    A single cohort may hold a large share of all users, so the rank runs in
+    two steps: first within (cohort, hash bucket), keeping the best ``n`` of
+    each bucket, then within the cohort over at most ``buckets * n`` rows.
+    The cohort's best ``n`` are always among the buckets' best ``n``, so the
+    result is exact, and each rank filter runs as a window group limit that
+    trims rows before they are shuffled.
     """
     if n is None:
         return users
     from pyspark.sql import Window
 
-    w = Window.partitionBy("cohort_id").orderBy(key_hash("user_id", seed, "cap"), "user_id")
-    return users.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
+    h = key_hash("user_id", seed, "cap")
+    ranked = users.withColumn("_h", h).withColumn("_b", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+    first = Window.partitionBy("cohort_id", "_b").orderBy("_h", "user_id")
+    trimmed = ranked.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= n).drop("_rank")
+    final = Window.partitionBy("cohort_id").orderBy("_h", "user_id")
+    kept = trimmed.withColumn("_rank", F.row_number().over(final)).where(F.col("_rank") <= n)
+    return kept.drop("_rank", "_h", "_b")
 
 
 def time_to_event(users: DataFrame, window_events: DataFrame) -> DataFrame:
@@ -74,6 +84,14 @@ def time_to_event(users: DataFrame, window_events: DataFrame) -> DataFrame:
     return users.select("user_id").join(firsts, "user_id", "left")
 
 
+def time_to_event_from_daily(users: DataFrame, daily_firsts: DataFrame) -> DataFrame:
+    """Time-to-event from daily rows carrying per-day first times."""
+    firsts = daily_firsts.groupBy("user_id").agg(
+        F.first("signup_ts").alias("_signup"), *[F.min(f"first_{name}").alias(name) for name, _ in TIME_TO_EVENTS])
+    firsts = firsts.select("user_id", *[seconds_between(F.col("_signup"), F.col(n)).alias(n) for n, _ in TIME_TO_EVENTS])
+    return users.select("user_id").join(firsts, "user_id", "left")
+
+
 def first_deposits(payments: DataFrame) -> DataFrame:
     """Each user's first completed deposit: (user_id, initial_deposit, first_deposit_ts).
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from whalewatch.config import SEED, WINDOW_DAYS
 from whalewatch.operators import behaviour, cohorts, users
 from whalewatch.operators.synthesis import Entity, EntitySet
+from whalewatch.session import cut_lineage
 
 # Cohort statistics copied onto users by the users entity; synthesis reaches
 # them through the cohorts relationship instead.
@@ -57,11 +58,24 @@ def build_entities(
 def entities_for_users(
     spark: SparkSession, kept: DataFrame, accounts_clean: DataFrame, events: DataFrame, payments: DataFrame,
     quotes: DataFrame, start: str, end: str, moments: cohorts.Moments, window_days: int = WINDOW_DAYS,
+    materialize: bool = True,
 ) -> RangeEntities:
-    """Entities of given users (user_id, signup_ts, cohort_id) who signed up in [start, end]."""
+    """Entities of given users (user_id, signup_ts, cohort_id) who signed up in [start, end].
+
+    The users, their daily rows and the cohorts are checkpointed to the
+    shared folder: every later step (synthesis, both fits, scoring) reads
+    these small tables instead of re-deriving them from the event log, and
+    a lost executor costs a re-read, not a rerun of the joins. A caller that
+    uses the entities once (a streaming micro-batch) can skip this.
+    """
+    keep = cut_lineage if materialize else (lambda df: df)
+    kept = keep(kept.select("user_id", "signup_ts", "cohort_id"))
     wev = behaviour.window_events_with_signup(kept, events, window_days, start, end)
-    coh = cohorts.cohorts_entity(spark, quotes, start, end, moments)
-    merged = users.merge_user_features(
-        kept, accounts_clean, users.initial_deposit(kept, payments), users.time_to_event(kept, wev), coh,
-    )
-    return RangeEntities(merged, coh, wev, behaviour.daily_transactions(wev), moments)
+    daily_firsts = keep(behaviour.daily_with_first_times(wev))
+    coh = keep(cohorts.cohorts_entity(spark, quotes, start, end, moments))
+    merged = keep(users.merge_user_features(
+        kept, accounts_clean, users.initial_deposit(kept, payments),
+        users.time_to_event_from_daily(kept, daily_firsts), coh,
+    ))
+    daily = daily_firsts.select(*behaviour.DAILY_COLUMNS)
+    return RangeEntities(merged, coh, wev, daily, moments)

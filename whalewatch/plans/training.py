@@ -80,7 +80,7 @@ def prepare(
     synthesis, and a lost executor does not send the job back to the scan.
     """
     check_problem_type(problem_type)
-    ents = build_entities(src.spark, src.accounts, src.accounts_clean, src.events, src.payments,
+    ents = build_entities(src.spark, src.accounts, src.accounts_clean, src.events_near(start, end), src.payments,
                           src.quotes, start, end, cap, seed)
     matrix, fs = feature_synthesis(ents.entity_set())
     if labels is None:

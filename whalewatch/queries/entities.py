@@ -400,16 +400,12 @@ INITIAL_DEPOSIT_SQL = with_sql(users_cte(R.start, R.end), DEPOSITS_CTE, body="SE
 
 def build_users_entity(inp: Inputs, start: str, end: str, cap: int | None, seed: int = SEED,
                        moments: cohorts.Moments | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(users entity, cohorts entity, window events) for a signup range."""
-    u = users.users_in_range(inp.accounts, start, end)
-    kept = users.cohort_cap(u, cap, seed)
-    wev = behaviour.window_events_with_signup(kept, inp.events, WINDOW_DAYS, start, end)
-    coh = cohorts.cohorts_entity(inp.spark, inp.quotes, start, end, moments)
-    merged = users.merge_user_features(
-        kept, inp.accounts_clean, users.initial_deposit(kept, inp.payments),
-        users.time_to_event(kept, wev), coh,
-    )
-    return merged, coh, wev
+    """(users entity, cohorts entity, daily rows) for a signup range."""
+    from whalewatch.plans.features import build_entities
+
+    ents = build_entities(inp.spark, inp.accounts, inp.accounts_clean, inp.events_near(start, end), inp.payments,
+                          inp.quotes, start, end, cap, seed, moments)
+    return ents.users, ents.cohorts, ents.daily
 
 
 def merge_user_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -567,8 +563,8 @@ FROM users u LEFT JOIN cohorts c ON u.cohort_id = c.cohort_id""",
 def stacked_features(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort aggregates of users and their daily rows, handed back to users."""
     inp = Inputs(spark, folder)
-    ue, _, wev = build_users_entity(inp, R.start, R.end, COHORT_CAP)
-    return features.stacked_features(ue, behaviour.daily_transactions(wev))
+    ue, _, daily = build_users_entity(inp, R.start, R.end, COHORT_CAP)
+    return features.stacked_features(ue, daily)
 
 
 STACKED_FEATURES_SQL = with_sql(

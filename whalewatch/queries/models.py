@@ -83,7 +83,7 @@ def feature_synthesis(spark: SparkSession, folder: str) -> DataFrame:
     from whalewatch.operators.synthesis import feature_synthesis as dfs
 
     inp = Inputs(spark, folder)
-    ents = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events, inp.payments, inp.quotes,
+    ents = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(TR.start, TR.end), inp.payments, inp.quotes,
                           TR.start, TR.end, COHORT_CAP)
     return dfs(ents.entity_set())[0]
 
@@ -101,11 +101,11 @@ def selected_features(spark: SparkSession, folder: str) -> DataFrame:
     from whalewatch.operators.synthesis import feature_synthesis as dfs, model_matrix
 
     inp = Inputs(spark, folder)
-    tr = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events, inp.payments, inp.quotes,
+    tr = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(TR.start, TR.end), inp.payments, inp.quotes,
                         TR.start, TR.end, COHORT_CAP)
     _, fs = dfs(tr.entity_set())
     chosen = fs.subset([n for n in SELECTED if n in set(fs.names)])
-    sc = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events, inp.payments, inp.quotes,
+    sc = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(SR.start, SR.end), inp.payments, inp.quotes,
                         SR.start, SR.end, None, moments=tr.moments)
     return model_matrix(sc.entity_set(), chosen)
 
@@ -225,7 +225,7 @@ def features_reload(spark: SparkSession, folder: str) -> DataFrame:
 
     inp, _, path = _trained(spark, folder, BINARY)
     _, fs = training.load_artifacts(spark, path)
-    ents = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events, inp.payments, inp.quotes,
+    ents = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(SR.start, SR.end), inp.payments, inp.quotes,
                           SR.start, SR.end, None, moments=training.saved_moments(fs))
     return model_matrix(ents.entity_set(), fs)
 

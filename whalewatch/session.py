@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # rank filters up to this bound (the cohort cap) are trimmed map-side
+    "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
 }
 
 

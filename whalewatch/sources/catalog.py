@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from whalewatch.config import WINDOW_DAYS
 from whalewatch.session import configure
 from whalewatch.sources import ingest
 from whalewatch.sources.tables import Tables
@@ -39,6 +40,18 @@ class Sources:
     def events(self) -> DataFrame:
         return self.events_ingested[0]
 
+    def events_near(self, start: str, end: str, days: int = WINDOW_DAYS) -> DataFrame:
+        """Clean events that can fall in the windows of signups in [start, end].
+
+        The time bound is applied before deduplication, so it reaches the
+        Parquet scan; that is exact because repeats of an event id are
+        copies of one another and share their event time.
+        """
+        from whalewatch.operators.behaviour import time_bound
+
+        raw = self.raw.app_events.where(time_bound("event_ts", start, end, days))
+        return ingest.events_ingest(raw)[0]
+
     @cached_property
     def payments(self) -> DataFrame:
         return self.raw.payments
@@ -53,7 +66,10 @@ class Sources:
 
     @cached_property
     def quotes(self) -> DataFrame:
-        return ingest.index_quotes_ingest(self.raw.index_quotes)
+        """The clean hourly index; a fixed-size series, checkpointed once per run."""
+        from whalewatch.session import cut_lineage
+
+        return cut_lineage(ingest.index_quotes_ingest(self.raw.index_quotes))
 
     @cached_property
     def labels(self) -> DataFrame:
