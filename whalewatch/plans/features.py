@@ -6,6 +6,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from whalewatch.config import SEED, WINDOW_DAYS
 from whalewatch.operators import behaviour, cohorts, users
@@ -17,6 +18,11 @@ from whalewatch.session import cut_lineage
 COPIED_COHORT_COLUMNS = ("raw_mean", "raw_std", "z_mean", "z_std")
 
 
+# First-window trading aggregates added to the users synthesis sees.
+TRADING_COLUMNS = ("n_trades", "sum_stake", "mean_stake", "max_stake", "pct_buy", "nunique_instruments",
+                   "nunique_asset_classes", "commission_eur")
+
+
 @dataclass
 class RangeEntities:
     users: DataFrame      # users entity (merge_user_features rows)
@@ -24,11 +30,18 @@ class RangeEntities:
     window_events: DataFrame
     daily: DataFrame
     moments: cohorts.Moments
+    trading: DataFrame | None = None  # per-user first-window trade aggregates
+
+    def synthesis_users(self) -> DataFrame:
+        if self.trading is None:
+            return self.users
+        t = self.trading.select("user_id", *[F.col(c).alias(f"window_{c}") for c in TRADING_COLUMNS])
+        return self.users.join(t, "user_id", "left")
 
     def entity_set(self) -> EntitySet:
         return EntitySet(
             parent=Entity("cohorts", self.cohorts, "cohort_id", "cohort_start"),
-            target=Entity("users", self.users, "user_id", "signup_ts", foreign_keys=("cohort_id",),
+            target=Entity("users", self.synthesis_users(), "user_id", "signup_ts", foreign_keys=("cohort_id",),
                           ignore=COPIED_COHORT_COLUMNS),
             child=Entity("daily_transactions", self.daily, "transaction_id", "date", foreign_keys=("user_id",)),
             parent_key="cohort_id",
@@ -40,6 +53,7 @@ def build_entities(
     spark: SparkSession, accounts: DataFrame, accounts_clean: DataFrame, events: DataFrame,
     payments: DataFrame, quotes: DataFrame, start: str, end: str, cap: int | None,
     seed: int = SEED, moments: cohorts.Moments | None = None, window_days: int = WINDOW_DAYS,
+    trades: DataFrame | None = None, instruments: DataFrame | None = None,
 ) -> RangeEntities:
     """Entities of a signup range; ``cap`` users per cohort (None keeps all).
 
@@ -52,13 +66,13 @@ def build_entities(
     in_range = users.users_in_range(accounts, start, end)
     kept = users.cohort_cap(in_range, cap, seed)
     return entities_for_users(spark, kept, accounts_clean, events, payments, quotes, start, end, moments,
-                              window_days)
+                              window_days, trades=trades, instruments=instruments)
 
 
 def entities_for_users(
     spark: SparkSession, kept: DataFrame, accounts_clean: DataFrame, events: DataFrame, payments: DataFrame,
     quotes: DataFrame, start: str, end: str, moments: cohorts.Moments, window_days: int = WINDOW_DAYS,
-    materialize: bool = True,
+    materialize: bool = True, trades: DataFrame | None = None, instruments: DataFrame | None = None,
 ) -> RangeEntities:
     """Entities of given users (user_id, signup_ts, cohort_id) who signed up in [start, end].
 
@@ -78,4 +92,7 @@ def entities_for_users(
         users.time_to_event_from_daily(kept, daily_firsts), coh,
     ))
     daily = daily_firsts.select(*behaviour.DAILY_COLUMNS)
-    return RangeEntities(merged, coh, wev, daily, moments)
+    trading = None
+    if trades is not None and instruments is not None:
+        trading = keep(behaviour.first_three_weeks_trades(kept, trades, instruments, window_days))
+    return RangeEntities(merged, coh, wev, daily, moments, trading)

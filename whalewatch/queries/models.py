@@ -84,7 +84,7 @@ def feature_synthesis(spark: SparkSession, folder: str) -> DataFrame:
 
     inp = Inputs(spark, folder)
     ents = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(TR.start, TR.end), inp.payments, inp.quotes,
-                          TR.start, TR.end, COHORT_CAP)
+                          TR.start, TR.end, COHORT_CAP, trades=inp.trades, instruments=inp.instruments)
     return dfs(ents.entity_set())[0]
 
 
@@ -102,11 +102,11 @@ def selected_features(spark: SparkSession, folder: str) -> DataFrame:
 
     inp = Inputs(spark, folder)
     tr = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(TR.start, TR.end), inp.payments, inp.quotes,
-                        TR.start, TR.end, COHORT_CAP)
+                        TR.start, TR.end, COHORT_CAP, trades=inp.trades, instruments=inp.instruments)
     _, fs = dfs(tr.entity_set())
     chosen = fs.subset([n for n in SELECTED if n in set(fs.names)])
     sc = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(SR.start, SR.end), inp.payments, inp.quotes,
-                        SR.start, SR.end, None, moments=tr.moments)
+                        SR.start, SR.end, None, moments=tr.moments, trades=inp.trades, instruments=inp.instruments)
     return model_matrix(sc.entity_set(), chosen)
 
 
@@ -226,7 +226,8 @@ def features_reload(spark: SparkSession, folder: str) -> DataFrame:
     inp, _, path = _trained(spark, folder, BINARY)
     _, fs = training.load_artifacts(spark, path)
     ents = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(SR.start, SR.end), inp.payments, inp.quotes,
-                          SR.start, SR.end, None, moments=training.saved_moments(fs))
+                          SR.start, SR.end, None, moments=training.saved_moments(fs), trades=inp.trades,
+                          instruments=inp.instruments)
     return model_matrix(ents.entity_set(), fs)
 
 
