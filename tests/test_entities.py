@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from whalewatch.operators import behaviour, users, value
 from whalewatch.plans.backtest import month_ranges
 
@@ -90,4 +88,3 @@ def test_time_to_event_truncates_seconds(spark):
     wev = behaviour.window_events_with_signup(u, ev)
     got = {r.user_id: r.secs_to_deposit for r in users.time_to_event(u, wev).collect()}
     assert got == {1: 30, 2: None}
-    assert F is not None

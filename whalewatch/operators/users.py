@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whalewatch.config import COHORT_CAP, SEED, TIME_TO_EVENTS, WINDOW_DAYS
+from whalewatch.config import COHORT_CAP, SEED, TIME_TO_EVENTS
 from whalewatch.functions.cleaning import lower_trim, nan_to_null, seconds_between
 from whalewatch.functions.dates import week_start
 from whalewatch.functions.hashing import key_hash

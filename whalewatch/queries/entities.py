@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from whalewatch.config import COHORT_CAP, EVENT_TYPES, HORIZON_DAYS, SEED, WINDOW_DAYS
 from whalewatch.operators import behaviour, cohorts, features, users, value
 from whalewatch.queries.inputs import ALL_SIGNUPS, Inputs
-from whalewatch.session import work_path
+from whalewatch.session import fresh_work_path
 from whalewatch.sources import ingest
 from whalewatch.sources.sinks import write_table
 
@@ -209,7 +209,12 @@ def with_sql(*ctes: str, body: str) -> str:
 # ------------------------------------------------------------------ ingest jobs
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = work_path(spark, "warehouse", name)
+    """Write a clean table into this run's own folder and read it back.
+
+    The second write is a rerun: it replaces the first, never appends.
+    """
+    path = fresh_work_path(spark, f"warehouse-{name}")
+    write_table(df, path)
     write_table(df, path)
     return spark.read.parquet(path)
 

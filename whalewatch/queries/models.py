@@ -12,7 +12,6 @@ from whalewatch.config import (
     BINARY, BINARY_CLASS_NAMES, COHORT_CAP, MULTICLASS, MULTICLASS_NAMES, REGRESSION, SEED,
 )
 from whalewatch.operators import explain, modeling, users
-from whalewatch.operators import evaluation as ev
 from whalewatch.operators.synthesis import encode_expr, encoded_features, fill_expr, fit_vocabularies, Feature
 from whalewatch.plans import scoring, training
 from whalewatch.plans.features import build_entities
