@@ -88,3 +88,50 @@ def test_time_to_event_truncates_seconds(spark):
     wev = behaviour.window_events_with_signup(u, ev)
     got = {r.user_id: r.secs_to_deposit for r in users.time_to_event(u, wev).collect()}
     assert got == {1: 30, 2: None}
+
+
+def test_hot_user_split_by_adaptive_skew_join(spark):
+    """One user holds a third of all events; the skew split must not change results."""
+    import random
+
+    rnd = random.Random(7)
+    n_users = 300
+    u = spark.createDataFrame([(i, T0) for i in range(n_users)], "user_id long, signup_ts timestamp_ntz")
+    rows = []
+    for e in range(30000):
+        uid = 0 if e % 3 == 0 else rnd.randrange(1, n_users)
+        ts = T0 + dt.timedelta(minutes=rnd.randrange(0, 30 * 24 * 60))
+        rows.append((e, uid, ts, rnd.choice(["login", "deposit", "trade_open"]), None, float(rnd.randrange(1, 9))))
+    ev = spark.createDataFrame(rows, "event_id long, user_id long, event_ts timestamp_ntz, event_type string, "
+                                     "instrument_id int, amount double")
+    conf = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        got = sorted(tuple(r) for r in behaviour.daily_transactions(
+            behaviour.window_events_with_signup(u, ev.repartition(12))).collect())
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    want = {}
+    for e, uid, ts, typ, _, amt in rows:
+        if not (T0 <= ts < T0 + dt.timedelta(days=21)):
+            continue
+        d = want.setdefault((uid, ts.date()), [0, 0, 0, 0.0, 0.0, False, False])
+        d[0] += 1
+        d[1] += typ == "trade_open"
+        d[2] += typ == "login"
+        d[3] += amt if typ == "deposit" else 0.0
+        d[4] += amt if typ == "trade_open" else 0.0
+        d[5] |= typ == "deposit"
+        d[6] |= typ == "trade_open"
+    expect = sorted((f"{k[0]}_{k[1].isoformat()}", k[0], k[1], *v) for k, v in want.items())
+    assert got == expect

@@ -172,7 +172,9 @@ def oob_score(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ training and scoring jobs
 
 
+@lru_cache(maxsize=8)
 def _trained(spark, folder, problem_type):
+    """Train once per session, folder and problem type; later jobs load the saved artifacts."""
     inp = Inputs(spark, folder)
     path = fresh_work_path(spark, "artifacts")
     res = training.training_job(inp, TR.start, TR.end, problem_type, labels=inp.labels, artifacts=path)
@@ -181,6 +183,7 @@ def _trained(spark, folder, problem_type):
 
 def training_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train the whale model on the training range; the 20 kept features."""
+    _trained.cache_clear()
     _, res, _ = _trained(spark, folder, BINARY)
     return res.top_frame(spark)
 
