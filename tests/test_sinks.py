@@ -55,3 +55,11 @@ def test_predictions_csv_round_trip(spark, tmp_path):
     assert back.columns == list(PREDICTION_COLUMNS)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     assert back.where(F.col("prob").isNull()).count() == 1
+
+
+def test_clean_table_rerun_replaces(spark, tmp_path):
+    df = rows(spark, [("clv_prediction", D, "randomforest", 1, 1.0, 0.9)])
+    path = str(tmp_path / "clean")
+    sinks.write_table(df, path)
+    sinks.write_table(df, path)
+    assert spark.read.parquet(path).count() == 1

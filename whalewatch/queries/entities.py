@@ -209,13 +209,9 @@ def with_sql(*ctes: str, body: str) -> str:
 # ------------------------------------------------------------------ ingest jobs
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a clean table into this run's own folder and read it back.
-
-    The second write is a rerun: it replaces the first, never appends.
-    """
+    """Write a clean table into this run's own folder and read it back."""
     path = fresh_work_path(spark, f"warehouse-{name}")
     write_table(df, path)
-    write_table(df, path)
     return spark.read.parquet(path)
 
 
