@@ -197,7 +197,7 @@ def prediction_records(spark: SparkSession, folder: str) -> DataFrame:
 
 PREDICTION_RECORDS_SQL = _with(SCORED_PAIRS_CTE, body="""SELECT 'clv_prediction' AS topic_type,
   DATE '2019-01-01' AS report_date, 'randomforest' AS model_type, user_id,
-  CASE WHEN score > 0.5 THEN 1.0 ELSE 0.0 END AS class_prediction, score AS prob FROM scored""")
+  CAST(CASE WHEN score > 0.5 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS class_prediction, score AS prob FROM scored""")
 
 # ------------------------------------------------------------------ prediction table jobs
 
