@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,12 +39,18 @@ SELECT w.*,
 FROM w"""
 
 
-def rolling_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and score each month of 2018-04 to 2018-06 with its own model."""
+@lru_cache(maxsize=4)
+def _backtest_rows(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     return bt.rolling_backtest(inp, fresh_work_path(spark, "backtest"), BACKTEST_FIRST, BACKTEST_LAST, REPORT_DATE)
 
 
+def rolling_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and score each month of 2018-04 to 2018-06 with its own model."""
+    _backtest_rows.cache_clear()
+    return _backtest_rows(spark, folder)
+
+
 def rolling_backtest_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Finish a backtest that stopped after its first month, without redoing it."""
     inp = Inputs(spark, folder)
@@ -55,7 +62,7 @@ def rolling_backtest_resume(spark: SparkSession, folder: str) -> DataFrame:
 def backtest_monthly_auc(spark: SparkSession, folder: str) -> DataFrame:
     """AUC per backtest month of the scores against the whales that emerged later."""
     inp = Inputs(spark, folder)
-    rows = bt.rolling_backtest(inp, fresh_work_path(spark, "backtest"), BACKTEST_FIRST, BACKTEST_LAST, REPORT_DATE)
+    rows = _backtest_rows(spark, folder)  # the session's backtest run, if one ran already
     first = bt.month_start(BACKTEST_FIRST).isoformat()
     last = (bt.add_months(bt.month_start(BACKTEST_LAST), 1) - dt.timedelta(days=1)).isoformat()
     u = users.users_in_range(inp.accounts, first, last)
