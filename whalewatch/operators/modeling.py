@@ -230,7 +230,7 @@ def bootstrap_weight(key: str, seed: int, tree: int) -> "F.Column":
 
 
 def oob_score(train: DataFrame, feature_columns: list[str], problem_type: str, n_trees: int = N_TREES,
-              max_depth: int = MAX_DEPTH, seed: int = SEED, key: str = "user_id", parallelism: int = 4) -> DataFrame:
+              max_depth: int = MAX_DEPTH, seed: int = SEED, key: str = "user_id", parallelism: int = 8) -> DataFrame:
     """Out-of-bag accuracy (classification) or R² (regression) of a bagged forest.
 
     Each tree fits a seeded bootstrap sample given as Poisson weights; a user
