@@ -70,14 +70,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether Spark finds data at ``path``, on any file system it can read."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
