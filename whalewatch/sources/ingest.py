@@ -82,13 +82,18 @@ def _status_rank(status: Column) -> Column:
 
 
 def clean_payment_rows(raw: DataFrame) -> DataFrame:
-    """Cleaned status and NaN-free amounts; exact repeats collapse."""
+    """Cleaned status and NaN-free amounts.
+
+    Exact repeats are left in: every aggregate of :func:`current_payments`
+    (latest row, first completion, status set, disagreement checks) gives
+    the same result with or without them, which spares a shuffle.
+    """
     return raw.select(
         "payment_id", "user_id", "created_ts", "updated_ts", "kind",
         nan_to_null("amount").alias("amount"), "currency",
         nan_to_null("amount_eur").alias("amount_eur"), "method",
         lower_trim("status").alias("status"),
-    ).dropDuplicates()
+    )
 
 
 def current_payments(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
