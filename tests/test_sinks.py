@@ -63,3 +63,16 @@ def test_clean_table_rerun_replaces(spark, tmp_path):
     sinks.write_table(df, path)
     sinks.write_table(df, path)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_prediction_records_layouts(spark):
+    from whalewatch.plans.scoring import prediction_records
+
+    scores = spark.createDataFrame([(1, 0.5), (2, 0.75)], "user_id long, score double")
+    new = {r.user_id: r for r in prediction_records(scores, "2018-10-01").collect()}
+    assert [new[1].class_prediction, new[2].class_prediction] == [0.0, 1.0] and new[2].prob == 0.75
+    assert new[1].report_date == D and new[1].topic_type == "clv_prediction" and new[1].model_type == "randomforest"
+    old = {r.user_id: r for r in prediction_records(scores, "2018-10-01", legacy_layout=True).collect()}
+    assert (old[2].class_prediction, old[2].prob) == (0.75, 0.0)
+    cols = prediction_records(scores).columns
+    assert cols == list(PREDICTION_COLUMNS)
