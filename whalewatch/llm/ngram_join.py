@@ -8,9 +8,9 @@ nearly all pairs fall out there. The second block adds up the full overlap of
 the remaining pairs, of which those below the bound from both sizes are dropped.
 
 Documents with the same n-grams are one row of the matrix. Within a column every
-row is first compared with one common row; what this links needs no further
-comparison inside the column, so a large group of near copies costs as many pairs
-as it has members. All other pairs are then compared.
+row is first compared with a few common rows; what this links needs no further
+comparison inside the column, so a large group of near copies costs a few pairs
+for each member. All other pairs are then compared.
 
 Null and empty texts have no n-grams and link with nothing. Rows with equal
 doc_id count as one document that holds whatever any of them holds.
@@ -26,11 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whalewatch.llm.components import components
+from whalewatch.llm.overlaps import links_between_groups
 from whalewatch.llm.shingles import gram_set
-from whalewatch.session import cut_lineage
+from whalewatch.llm.storage import stored
 
 BUCKET_BITS = 20  # how frequent an n-gram is gets counted in so many buckets
 CHUNKS = 64
+HEADS = 8  # rows of a column that all its rows are compared with first
 MAX_BROADCAST_IDS = 500_000  # 8 MB; beyond that the ids are joined by a shuffle
 
 
@@ -112,6 +114,14 @@ def with_grams(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(describe, "row long, grams array<long>")
 
 
+def pairs_of(joined: DataFrame, percent: int) -> DataFrame:
+    """The different pairs of rows x and y whose sizes leave room for enough overlap."""
+    x, y = F.col("x.row"), F.col("y.row")
+    small, large = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
+    close = joined.where((x != y) & (100 * small >= percent * large))
+    return close.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
+
+
 def linked(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) whose full overlap is large enough."""
     side = lambda c: full.select(F.col("row").alias(c), F.col("grams").alias(f"{c}_grams"))
@@ -127,42 +137,46 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
     the most of its rows) and component_id, the smallest doc_id that links reach.
     """
     docs = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
-    described = cut_lineage(sets_and_rarest(docs, n, percent))
+    described = stored(sets_and_rarest(docs, n, percent))
     members = described.select("doc_id", "size", "row")
 
     # first block of columns: the rarest n-grams, where more than one row has them
     entries = described.select(F.explode("rare").alias("gram"), "row", "size")
-    columns = entries.groupBy("gram").agg(F.min("row").alias("head"), F.max("row").alias("last")).where("head <> last")
-    entries = cut_lineage(entries.join(columns.select("gram", "head"), "gram").distinct())
+    shared = entries.groupBy("gram").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a <> b")
+    entries = stored(entries.join(shared.select("gram"), "gram").distinct())
 
     involved = members.join(entries.select("row").distinct(), "row", "left_semi").groupBy("row").agg(F.min("doc_id").alias("doc_id"))
-    involved = cut_lineage(involved.select("doc_id"))
+    involved = stored(involved.select("doc_id"))
     ids = F.broadcast(involved) if involved.count() <= MAX_BROADCAST_IDS else involved
-    full = cut_lineage(with_grams(docs.join(ids, "doc_id", "left_semi"), n).dropDuplicates(["row"]))
-
-    # every row of a column with the column's first row
-    stars = entries.where("row <> head").select(F.col("head").alias("a"), F.col("row").alias("b")).distinct()
-    links = cut_lineage(linked(stars, full, percent))
+    full = stored(with_grams(docs.join(ids, "doc_id", "left_semi"), n).dropDuplicates(["row"]))
+
+    # every row of a column with a few rows of the column
+    heads = [F.min_by(F.struct("row", "size"), F.xxhash64("row", F.lit(i))) for i in range(HEADS)]
+    heads = entries.groupBy("gram").agg(F.array(*heads).alias("heads"))
+    heads = heads.select("gram", F.explode(F.array_distinct("heads")).alias("head"))
+    stars = pairs_of(entries.alias("x").join(heads.select("gram", "head.*").alias("y"), "gram"), percent)
+    links = stored(linked(stars, full, percent))
     group = components(links)
 
-    # then the pairs in a column that are still apart; the largest group of a
-    # column is compared with the others, not with itself
-    apart = entries.join(group.withColumnRenamed("node", "row"), "row", "left")
-    apart = apart.select("gram", "row", "size", F.coalesce("label", "row").alias("label"))
-    counts = apart.groupBy("gram", "label").agg(F.count("*").alias("n"))
-    main = counts.groupBy("gram").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("groups"))
-    apart = cut_lineage(apart.join(main.where("groups > 1").drop("groups"), "gram"))
-    x, y = apart.where("label <> main").alias("x"), apart.alias("y")
-    close = lambda a, b: 100 * F.col(a) >= percent * F.col(b)
-    rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.label") != F.col("y.label")) & close("x.size", "y.size") & close("y.size", "x.size"))
-    ends = F.col("x.row"), F.col("y.row")
-    rest = rest.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-    links = links.unionByName(linked(rest, full, percent))
+    # then the rows that are still apart though columns join them: clusters of
+    # rows that hang together by columns, in which the largest group needs no
+    # comparison with itself
+    labels = group.withColumnRenamed("node", "row")
+    apart = entries.join(labels, "row", "left").select("gram", "row", F.coalesce("label", "row").alias("label"))
+    split = apart.groupBy("gram").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.min("row").alias("first"))
+    apart = stored(apart.join(split.where("a <> b").select("gram", "first"), "gram").select("row", "label", "first").distinct())
+    clusters = components(apart.select(F.col("row").alias("a"), F.col("first").alias("b")))
+    clusters = clusters.select(F.col("node").alias("row"), F.col("label").alias("cluster"))
+    apart = stored(apart.select("row", "label").distinct().join(clusters, "row"))
+    counts = apart.groupBy("cluster", "label").agg(F.count("*").alias("n"))
+    main = counts.groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
+    apart = apart.join(main, "cluster").select("row", "cluster", (F.col("label") != F.col("main")).alias("asks"))
+    links = links.unionByName(links_between_groups(apart.join(full, "row"), percent))
 
     # rows that share a doc_id hang together, and all documents of a row
     doubled = members.groupBy("doc_id").agg(F.min("row").alias("a"), F.max("row").alias("b"), F.max("size").alias("n_shingles"))
     group = components(links.unionByName(doubled.where("a <> b").select("a", "b")))
     grouped = doubled.select("doc_id", "n_shingles", F.col("a").alias("node")).join(group, "node", "left")
-    grouped = cut_lineage(grouped.select("doc_id", "n_shingles", F.coalesce("label", "node").alias("label")))
+    grouped = stored(grouped.select("doc_id", "n_shingles", F.coalesce("label", "node").alias("label")))
     first = grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(first, "label", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whalewatch.llm import mixing, ngram_join, pieces, projections, quality, secrets, tokencount, toxicity, voronoi
+from whalewatch.llm import mixing, ngram_join, passages, pieces, projections, quality, secrets, tokencount, toxicity, voronoi
 
 MAX_TOKENS = 2048  # the context length that a document should fit in
 
@@ -100,3 +100,8 @@ def nearest_by_cosine(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that share 85 % or more of their four-word sequences."""
     return ngram_join.near_duplicates(table(spark, folder, "documents"), n=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages that several documents share, and which of them to remove."""
+    return passages.repeated_passages(table(spark, folder, "documents"))

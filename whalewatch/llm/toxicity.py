@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from whalewatch.llm.storage import stored
 from whalewatch.llm.workers import collection_paused
-from whalewatch.session import cut_lineage
 
 WORD = re.compile(r"[^\W\d_]+")
 SHORTEST, LONGEST = 4, 7  # letters of the word beginnings that are features
@@ -155,7 +155,7 @@ def train(
     total = chosen.count()
     if total > max_rows:
         chosen = chosen.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * max_rows / total))
-    rows = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"))
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"))
     names = telling_features(rows)
     index = {f: i for i, f in enumerate(names)}
 

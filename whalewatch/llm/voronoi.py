@@ -23,8 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from whalewatch.llm.storage import stored
 from whalewatch.llm.vectors import HIT, best, block_of, is_finite, matrix, merged_hits, n_blocks
-from whalewatch.session import cut_lineage
 
 BLOCK_ROWS = 8192
 SLACK = 1e-6  # relative room for rounding in distances
@@ -101,8 +101,8 @@ def top_products(
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_pivots).select("vector").toPandas()["vector"]
     pivots = np.unique(filled_up(matrix(chosen), longest), axis=0)
 
-    data = cut_lineage(grouped(rows.select("vec_id", "vector"), pivots, longest))
-    queries = cut_lineage(grouped(rows.where("asks").select("vec_id", "vector"), pivots, None))
+    data = stored(grouped(rows.select("vec_id", "vector"), pivots, longest))
+    queries = stored(grouped(rows.where("asks").select("vec_id", "vector"), pivots, None))
     nearest = (
         data.select("cell", "distance", F.expr("row_number() over (partition by cell order by distance)").alias("n"))
         .where(F.col("n") <= k + 1).groupBy("cell").agg(F.collect_list("distance").alias("nearest"))
