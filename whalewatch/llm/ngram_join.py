@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whalewatch.llm.components import components
-from whalewatch.llm.overlaps import links_between_groups
+from whalewatch.llm.overlaps import links_between_groups, near_classes
 from whalewatch.llm.shingles import gram_set
 from whalewatch.llm.storage import stored
 
@@ -158,13 +158,17 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
     links = stored(linked(stars, full, percent))
     group = components(links)
 
-    # then the rows that are still apart though columns join them: clusters of
-    # rows that hang together by columns, in which the largest group needs no
-    # comparison with itself
+    # then the rows that are still apart though a column joins them and their
+    # sizes are close: clusters of rows that hang together so, in which the
+    # largest group needs no comparison with itself
     labels = group.withColumnRenamed("node", "row")
-    apart = entries.join(labels, "row", "left").select("gram", "row", F.coalesce("label", "row").alias("label"))
-    split = apart.groupBy("gram").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.min("row").alias("first"))
-    apart = stored(apart.join(split.where("a <> b").select("gram", "first"), "gram").select("row", "label", "first").distinct())
+    apart = entries.join(labels, "row", "left").select(
+        "gram", "row", F.coalesce("label", "row").alias("label"), F.explode(near_classes("size", percent)).alias("class")
+    )
+    column = ["gram", "class"]
+    split = apart.groupBy(column).agg(F.min("label").alias("a"), F.max("label").alias("b"), F.min("row").alias("first"))
+    split = split.where("a <> b").select(*column, "first")
+    apart = stored(apart.join(split, column).select("row", "label", "first").distinct())
     clusters = components(apart.select(F.col("row").alias("a"), F.col("first").alias("b")))
     clusters = clusters.select(F.col("node").alias("row"), F.col("label").alias("cluster"))
     apart = stored(apart.select("row", "label").distinct().join(clusters, "row"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whalewatch.llm.storage import stored
@@ -59,6 +61,18 @@ def forest(pairs: np.ndarray) -> list[tuple[int, int]]:
     return kept
 
 
+def size_class(size: Column | str, percent: int) -> Column:
+    """Classes of set sizes; sets that are ``percent`` alike are in the same or in neighbouring ones."""
+    ratio = math.log(100 / percent) if percent < 100 else 1.0
+    return F.floor(F.log(F.col(size).cast("double") if isinstance(size, str) else size.cast("double")) / ratio).cast("int")
+
+
+def near_classes(size: Column | str, percent: int) -> Column:
+    """The class of a size and its two neighbours."""
+    own = size_class(size, percent)
+    return F.array(own - 1, own, own + 1)
+
+
 def links_between_groups(rows: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect every two rows of a cluster that are alike enough.
 
@@ -67,8 +81,7 @@ def links_between_groups(rows: DataFrame, percent: int) -> DataFrame:
     are dealt to blocks of bounded size by cluster and by classes of size; only
     neighbouring classes can hold similar rows.
     """
-    ratio = F.log(F.lit(100.0 / percent)) if percent < 100 else F.lit(1.0)
-    rows = stored(rows.withColumn("class", F.floor(F.log(F.size("grams").cast("double")) / ratio).cast("int")))
+    rows = stored(rows.withColumn("class", size_class(F.size("grams"), percent)))
     size = F.size("grams").cast("long")
     number = lambda total: F.ceil(total / F.lit(BLOCK_ENTRIES)).cast("int")
     blocks = rows.groupBy("cluster", "class").agg(
