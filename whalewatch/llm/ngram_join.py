@@ -144,17 +144,22 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
     entries = described.select(F.explode("rare").alias("gram"), "row", "size")
     shared = entries.groupBy("gram").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a <> b")
     entries = stored(entries.join(shared.select("gram"), "gram").distinct())
+    # ... and where the sizes of the rows are close
+    column = ["gram", "class"]
+    entries = entries.select("gram", "row", "size", F.explode(near_classes("size", percent)).alias("class"))
+    shared = entries.groupBy(column).agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a <> b")
+    entries = stored(entries.join(shared.select(column), column))
 
     involved = members.join(entries.select("row").distinct(), "row", "left_semi").groupBy("row").agg(F.min("doc_id").alias("doc_id"))
     involved = stored(involved.select("doc_id"))
     ids = F.broadcast(involved) if involved.count() <= MAX_BROADCAST_IDS else involved
-    full = stored(with_grams(docs.join(ids, "doc_id", "left_semi"), n).dropDuplicates(["row"]))
+    full = stored(with_grams(docs.join(ids, "doc_id", "left_semi"), n))
 
     # every row of a column with a few rows of the column
     heads = [F.min_by(F.struct("row", "size"), F.xxhash64("row", F.lit(i))) for i in range(HEADS)]
-    heads = entries.groupBy("gram").agg(F.array(*heads).alias("heads"))
-    heads = heads.select("gram", F.explode(F.array_distinct("heads")).alias("head"))
-    stars = pairs_of(entries.alias("x").join(heads.select("gram", "head.*").alias("y"), "gram"), percent)
+    heads = entries.groupBy(column).agg(F.array(*heads).alias("heads"))
+    heads = heads.select(*column, F.explode(F.array_distinct("heads")).alias("head"))
+    stars = pairs_of(entries.alias("x").join(heads.select(*column, "head.*").alias("y"), column), percent)
     links = stored(linked(stars, full, percent))
     group = components(links)
 
@@ -162,10 +167,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
     # sizes are close: clusters of rows that hang together so, in which the
     # largest group needs no comparison with itself
     labels = group.withColumnRenamed("node", "row")
-    apart = entries.join(labels, "row", "left").select(
-        "gram", "row", F.coalesce("label", "row").alias("label"), F.explode(near_classes("size", percent)).alias("class")
-    )
-    column = ["gram", "class"]
+    apart = entries.join(labels, "row", "left").select(*column, "row", F.coalesce("label", "row").alias("label"))
     split = apart.groupBy(column).agg(F.min("label").alias("a"), F.max("label").alias("b"), F.min("row").alias("first"))
     split = split.where("a <> b").select(*column, "first")
     apart = stored(apart.join(split, column).select("row", "label", "first").distinct())
