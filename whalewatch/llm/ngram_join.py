@@ -7,10 +7,10 @@ the threshold leave room for; so the first block holds only those columns, and
 nearly all pairs fall out there. The second block adds up the full overlap of
 the remaining pairs, of which those below the bound from both sizes are dropped.
 
-Documents with the same n-grams are one row of the matrix. Within a column every
-row is first compared with a few common rows; what this links needs no further
-comparison inside the column, so a large group of near copies costs a few pairs
-for each member. All other pairs are then compared.
+Documents with the same n-grams are one row of the matrix, so exact copies cost
+nothing. Rows that hang together by rare columns form a cluster, whose overlaps
+are computed in blocks of bounded size. The work of a cluster of near copies that
+differ from each other grows with the square of its number of blocks.
 
 Null and empty texts have no n-grams and link with nothing. Rows with equal
 doc_id count as one document that holds whatever any of them holds.
@@ -22,17 +22,16 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whalewatch.llm.components import components
-from whalewatch.llm.overlaps import links_between_groups, near_classes
+from whalewatch.llm.overlaps import links_within_clusters, near_classes
 from whalewatch.llm.shingles import gram_set
 from whalewatch.llm.storage import stored
 
 BUCKET_BITS = 20  # how frequent an n-gram is gets counted in so many buckets
 CHUNKS = 64
-HEADS = 8  # rows of a column that all its rows are compared with first
 MAX_BROADCAST_IDS = 500_000  # 8 MB; beyond that the ids are joined by a shuffle
 
 
@@ -72,11 +71,6 @@ def rarest_needed(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
-def alike(overlap: Column, a: Column, b: Column, percent: int) -> Column:
-    """Whether an overlap makes ``percent`` of the union of two sets of sizes a and b."""
-    return 100 * overlap >= percent * (a + b - overlap)
-
-
 def sets_and_rarest(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """For each text: the size and a digest (``row``) of its n-grams, and the rarest ones."""
     counts = frequencies(docs.select("text"), n)
@@ -114,22 +108,6 @@ def with_grams(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(describe, "row long, grams array<long>")
 
 
-def pairs_of(joined: DataFrame, percent: int) -> DataFrame:
-    """The different pairs of rows x and y whose sizes leave room for enough overlap."""
-    x, y = F.col("x.row"), F.col("y.row")
-    small, large = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
-    close = joined.where((x != y) & (100 * small >= percent * large))
-    return close.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
-
-
-def linked(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (a, b) whose full overlap is large enough."""
-    side = lambda c: full.select(F.col("row").alias(c), F.col("grams").alias(f"{c}_grams"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    overlap = F.size(F.array_intersect("a_grams", "b_grams"))
-    return both.where(alike(overlap, F.size("a_grams"), F.size("b_grams"), percent)).select("a", "b")
-
-
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents by links: Jaccard similarity of word n-grams of ``percent`` or more.
 
@@ -155,29 +133,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
     ids = F.broadcast(involved) if involved.count() <= MAX_BROADCAST_IDS else involved
     full = stored(with_grams(docs.join(ids, "doc_id", "left_semi"), n))
 
-    # every row of a column with a few rows of the column
-    heads = [F.min_by(F.struct("row", "size"), F.xxhash64("row", F.lit(i))) for i in range(HEADS)]
-    heads = entries.groupBy(column).agg(F.array(*heads).alias("heads"))
-    heads = heads.select(*column, F.explode(F.array_distinct("heads")).alias("head"))
-    stars = pairs_of(entries.alias("x").join(heads.select(*column, "head.*").alias("y"), column), percent)
-    links = stored(linked(stars, full, percent))
-    group = components(links)
-
-    # then the rows that are still apart though a column joins them and their
-    # sizes are close: clusters of rows that hang together so, in which the
-    # largest group needs no comparison with itself
-    labels = group.withColumnRenamed("node", "row")
-    apart = entries.join(labels, "row", "left").select(*column, "row", F.coalesce("label", "row").alias("label"))
-    split = apart.groupBy(column).agg(F.min("label").alias("a"), F.max("label").alias("b"), F.min("row").alias("first"))
-    split = split.where("a <> b").select(*column, "first")
-    apart = stored(apart.join(split, column).select("row", "label", "first").distinct())
-    clusters = components(apart.select(F.col("row").alias("a"), F.col("first").alias("b")))
+    # clusters of rows that hang together by such columns, then their full overlaps
+    first = entries.groupBy(column).agg(F.min("row").alias("a"))
+    clusters = components(entries.join(first, column).select("a", F.col("row").alias("b")))
     clusters = clusters.select(F.col("node").alias("row"), F.col("label").alias("cluster"))
-    apart = stored(apart.select("row", "label").distinct().join(clusters, "row"))
-    counts = apart.groupBy("cluster", "label").agg(F.count("*").alias("n"))
-    main = counts.groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
-    apart = apart.join(main, "cluster").select("row", "cluster", (F.col("label") != F.col("main")).alias("asks"))
-    links = links.unionByName(links_between_groups(apart.join(full, "row"), percent))
+    links = links_within_clusters(full.join(clusters, "row"), percent)
 
     # rows that share a doc_id hang together, and all documents of a row
     doubled = members.groupBy("doc_id").agg(F.min("row").alias("a"), F.max("row").alias("b"), F.max("size").alias("n_shingles"))

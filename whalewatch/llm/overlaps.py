@@ -73,31 +73,30 @@ def near_classes(size: Column | str, percent: int) -> Column:
     return F.array(own - 1, own, own + 1)
 
 
-def links_between_groups(rows: DataFrame, percent: int) -> DataFrame:
+def links_within_clusters(rows: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect every two rows of a cluster that are alike enough.
 
-    ``rows`` holds row, cluster, asks and grams. Each row that asks is compared
-    with all rows of its cluster whose size allows ``percent`` similarity. Rows
-    are dealt to blocks of bounded size by cluster and by classes of size; only
-    neighbouring classes can hold similar rows.
+    ``rows`` holds row, cluster and grams. Rows are dealt to blocks of bounded
+    size by cluster and class of size, and each block is compared with the blocks
+    of its own and of the next class.
     """
     rows = stored(rows.withColumn("class", size_class(F.size("grams"), percent)))
-    size = F.size("grams").cast("long")
-    number = lambda total: F.ceil(total / F.lit(BLOCK_ENTRIES)).cast("int")
-    blocks = rows.groupBy("cluster", "class").agg(
-        number(F.sum(F.when(F.col("asks"), size).otherwise(0))).alias("asking"), number(F.sum(size)).alias("all")
+    number = F.ceil(F.sum(F.size("grams").cast("long")) / F.lit(BLOCK_ENTRIES)).cast("int")
+    blocks = rows.groupBy("cluster", "class").agg(number.alias("blocks"), F.count("*").alias("n"))
+    dealt = rows.join(blocks, ["cluster", "class"]).select(
+        "cluster", "class", F.pmod(F.xxhash64("row"), "blocks").cast("int").alias("block"), "n", "row", "grams"
     )
-    near = F.explode(F.sequence(F.col("class") - 1, F.col("class") + 1))
-    deal = lambda n: F.pmod(F.xxhash64("row"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    own = rows.join(blocks, ["cluster", "class"])
-    other = lambda name: blocks.select("cluster", F.col("class").alias(name), F.col("asking").alias("asking_there"), F.col("all").alias("all_there"))
-
-    asking = own.where("asks").select("cluster", F.col("class").alias("x"), near.alias("y"), deal("asking").alias("i"), "row", "grams")
-    asking = asking.join(other("y"), ["cluster", "y"]).select("cluster", "x", "y", "i", every("all_there").alias("j"), "row", "grams")
-    asked = own.select("cluster", F.col("class").alias("y"), near.alias("x"), deal("all").alias("j"), "row", "grams")
-    asked = asked.join(other("x").where("asking_there > 0"), ["cluster", "x"])
-    asked = asked.select("cluster", "x", "y", every("asking_there").alias("i"), "j", "row", "grams")
+
+    def meeting(own: str, other: str, step: int, mine: str, theirs: str) -> DataFrame:
+        """Each row once for every block that it is compared with."""
+        there = blocks.select("cluster", F.col("class").alias(other), F.col("blocks").alias("there"), F.col("n").alias("n_there"))
+        ways = F.explode(F.array(F.col("class"), F.col("class") + step))
+        sent = dealt.withColumnRenamed("block", mine).withColumn(other, ways).withColumnRenamed("class", own)
+        sent = sent.join(there, ["cluster", other]).where((F.col(own) != F.col(other)) | (F.col("n") > 1))
+        sent = sent.withColumn(theirs, F.explode(F.sequence(F.lit(0), F.col("there") - 1)))
+        return sent.select("cluster", "x", "y", "i", "j", "row", "grams")
+
+    asking, asked = meeting("x", "y", 1, "i", "j"), meeting("y", "x", -1, "j", "i")
     asked = asked.toDF(*asked.columns)  # both sides come from the same rows
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
