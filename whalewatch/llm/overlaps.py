@@ -73,33 +73,36 @@ def near_classes(size: Column | str, percent: int) -> Column:
     return F.array(own - 1, own, own + 1)
 
 
-def links_within_clusters(rows: DataFrame, percent: int) -> DataFrame:
+def links_within_clusters(rows: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect every two rows of a cluster that are alike enough.
 
-    ``rows`` holds row, cluster and grams. Rows are dealt to blocks of bounded
-    size by cluster and class of size, and each block is compared with the blocks
-    of its own and of the next class.
+    ``rows`` holds row, cluster and size, ``full`` row and grams. Rows are dealt
+    to blocks of bounded size by cluster and class of size, and each block is
+    compared with the blocks of its own and of the next class. Which blocks a row
+    meets is settled before its n-grams are sent there.
     """
-    rows = stored(rows.withColumn("class", size_class(F.size("grams"), percent)))
-    number = F.ceil(F.sum(F.size("grams").cast("long")) / F.lit(BLOCK_ENTRIES)).cast("int")
+    rows = stored(rows.withColumn("class", size_class("size", percent)))
+    number = F.ceil(F.sum("size") / F.lit(BLOCK_ENTRIES)).cast("int")
     blocks = rows.groupBy("cluster", "class").agg(number.alias("blocks"), F.count("*").alias("n"))
     dealt = rows.join(blocks, ["cluster", "class"]).select(
-        "cluster", "class", F.pmod(F.xxhash64("row"), "blocks").cast("int").alias("block"), "n", "row", "grams"
+        "cluster", "class", F.pmod(F.xxhash64("row"), "blocks").cast("int").alias("block"), "n", "row"
     )
 
     def meeting(own: str, other: str, step: int, mine: str, theirs: str) -> DataFrame:
         """Each row once for every block that it is compared with."""
-        there = blocks.select("cluster", F.col("class").alias(other), F.col("blocks").alias("there"), F.col("n").alias("n_there"))
+        there = blocks.select("cluster", F.col("class").alias(other), F.col("blocks").alias("there"))
         ways = F.explode(F.array(F.col("class"), F.col("class") + step))
         sent = dealt.withColumnRenamed("block", mine).withColumn(other, ways).withColumnRenamed("class", own)
         sent = sent.join(there, ["cluster", other]).where((F.col(own) != F.col(other)) | (F.col("n") > 1))
         sent = sent.withColumn(theirs, F.explode(F.sequence(F.lit(0), F.col("there") - 1)))
-        return sent.select("cluster", "x", "y", "i", "j", "row", "grams")
+        return sent.select(*key, "row", F.lit(step > 0).alias("left"))
 
-    asking, asked = meeting("x", "y", 1, "i", "j"), meeting("y", "x", -1, "j", "i")
-    asked = asked.toDF(*asked.columns)  # both sides come from the same rows
+    key = ["cluster", "x", "y", "i", "j"]
+    sides = meeting("x", "y", 1, "i", "j").unionByName(meeting("y", "x", -1, "j", "i"))
+    sides = sides.groupBy(*key, "row").agg(F.max("left").alias("left"), F.max(~F.col("left")).alias("right"))
 
-    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        left, right = tile[tile["left"]], tile[tile["right"]]
         if not len(left) or not len(right):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         overlap = overlap_counts(list(left["grams"]), list(right["grams"]))
@@ -108,5 +111,4 @@ def links_within_clusters(rows: DataFrame, percent: int) -> DataFrame:
         pairs = np.column_stack([left["row"].to_numpy()[a], right["row"].to_numpy()[b]])
         return pd.DataFrame(forest(pairs), columns=["a", "b"]).astype("int64")
 
-    key = ["cluster", "x", "y", "i", "j"]
-    return asking.groupBy(key).cogroup(asked.groupBy(key)).applyInPandas(compare, "a long, b long")
+    return sides.join(full, "row").groupBy(key).applyInPandas(compare, "a long, b long")
