@@ -137,7 +137,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
     first = entries.groupBy(column).agg(F.min("row").alias("a"))
     clusters = components(entries.join(first, column).select("a", F.col("row").alias("b")))
     clusters = clusters.select(F.col("node").alias("row"), F.col("label").alias("cluster"))
-    links = links_within_clusters(full.join(clusters, "row"), percent)
+    sizes = entries.select("row", "size").distinct()
+    links = links_within_clusters(sizes.join(clusters, "row"), full, percent)
 
     # rows that share a doc_id hang together, and all documents of a row
     doubled = members.groupBy("doc_id").agg(F.min("row").alias("a"), F.max("row").alias("b"), F.max("size").alias("n_shingles"))
