@@ -135,3 +135,13 @@ def test_hot_user_split_by_adaptive_skew_join(spark):
         d[6] |= typ == "trade_open"
     expect = sorted((f"{k[0]}_{k[1].isoformat()}", k[0], k[1], *v) for k, v in want.items())
     assert got == expect
+
+
+def test_deposits_after_the_window_are_not_known(spark):
+    from whalewatch.operators.users import payments_in_window
+
+    users = spark.sql("SELECT 1L AS user_id, timestamp'2017-01-01' AS signup_ts")
+    payments = spark.sql("""
+        SELECT 'early' AS payment_id, 1L AS user_id, timestamp'2017-01-21 23:59:59' AS updated_ts
+        UNION ALL SELECT 'late', 1L, timestamp'2017-01-22'""")
+    assert [r.payment_id for r in payments_in_window(users, payments, 21).collect()] == ["early"]

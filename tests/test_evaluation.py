@@ -87,3 +87,9 @@ def test_published_old_layout_score(spark):
                                      "class_prediction double, prob double")
     got = {r.user_id: r.score for r in ev.score_of_published(df).collect()}
     assert got == {1: 0.7, 2: 0.8}
+
+
+def test_running_counts_of_no_scores_are_empty(spark):
+    from whalewatch.operators.evaluation import cumulative_from_top
+
+    assert cumulative_from_top(spark.createDataFrame([], "score double, label int")).count() == 0

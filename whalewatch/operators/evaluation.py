@@ -178,7 +178,7 @@ def cumulative_from_top(pairs: DataFrame, score: str = "score", n_buckets: int =
     counts = _score_counts(pairs, score)
     cuts = counts.agg(F.percentile_approx("v", [i / n_buckets for i in range(1, n_buckets)], 1000).alias("c")).first()["c"]
     splits = sorted({float(c) for c in (cuts or []) if c is not None})
-    splits = [float("-inf"), *splits, float("inf")]
+    splits = [float("-inf"), *(splits or [0.0]), float("inf")]  # without scores any cut will do
     bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="bucket", handleInvalid="keep").transform(counts)
     totals = bucketed.groupBy("bucket").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
     above = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)

@@ -116,6 +116,12 @@ def first_deposits(payments: DataFrame) -> DataFrame:
     )
 
 
+def payments_in_window(users: DataFrame, payments: DataFrame, window_days: int) -> DataFrame:
+    """The payment rows known before each user's observation window closed."""
+    closes = users.select("user_id", (F.col("signup_ts") + F.expr(f"interval {window_days} days")).alias("_closes"))
+    return payments.join(closes, "user_id").where("updated_ts < _closes").select(payments.columns)
+
+
 def initial_deposit(users: DataFrame, payments: DataFrame) -> DataFrame:
     """Each user's first completed deposit in euros, 0 when there is none."""
     firsts = first_deposits(payments)

@@ -53,7 +53,7 @@ def build_entities(
     spark: SparkSession, accounts: DataFrame, accounts_clean: DataFrame, events: DataFrame,
     payments: DataFrame, quotes: DataFrame, start: str, end: str, cap: int | None,
     seed: int = SEED, moments: cohorts.Moments | None = None, window_days: int = WINDOW_DAYS,
-    trades: DataFrame | None = None, instruments: DataFrame | None = None,
+    trades: DataFrame | None = None, instruments: DataFrame | None = None, deposits_in_window: bool = False,
 ) -> RangeEntities:
     """Entities of a signup range; ``cap`` users per cohort (None keeps all).
 
@@ -66,13 +66,14 @@ def build_entities(
     in_range = users.users_in_range(accounts, start, end)
     kept = users.cohort_cap(in_range, cap, seed)
     return entities_for_users(spark, kept, accounts_clean, events, payments, quotes, start, end, moments,
-                              window_days, trades=trades, instruments=instruments)
+                              window_days, trades=trades, instruments=instruments,
+                              deposits_in_window=deposits_in_window)
 
 
 def entities_for_users(
     spark: SparkSession, kept: DataFrame, accounts_clean: DataFrame, events: DataFrame, payments: DataFrame,
     quotes: DataFrame, start: str, end: str, moments: cohorts.Moments, window_days: int = WINDOW_DAYS,
-    materialize: bool = True, trades: DataFrame | None = None, instruments: DataFrame | None = None,
+    materialize: bool = True, trades: DataFrame | None = None, instruments: DataFrame | None = None, deposits_in_window: bool = False,
 ) -> RangeEntities:
     """Entities of given users (user_id, signup_ts, cohort_id) who signed up in [start, end].
 
@@ -87,6 +88,9 @@ def entities_for_users(
     wev = behaviour.window_events_with_signup(kept, events, window_days, start, end)
     daily_firsts = keep(behaviour.daily_with_first_times(wev))
     coh = keep(cohorts.cohorts_entity(spark, quotes, start, end, moments))
+    if deposits_in_window:
+        # models must not see what became of a payment after the window
+        payments = users.payments_in_window(kept, payments, window_days)
     merged = keep(users.merge_user_features(
         kept, accounts_clean, users.initial_deposit(kept, payments),
         users.time_to_event_from_daily(kept, daily_firsts), coh,

@@ -81,7 +81,7 @@ def prepare(
     """
     check_problem_type(problem_type)
     ents = build_entities(src.spark, src.accounts, src.accounts_clean, src.events_near(start, end), src.payments,
-                          src.quotes, start, end, cap, seed, trades=src.trades, instruments=src.instruments)
+                          src.quotes, start, end, cap, seed, trades=src.trades, instruments=src.instruments, deposits_in_window=True)
     matrix, fs = feature_synthesis(ents.entity_set())
     if labels is None:
         labels = range_labels(src, start, end)

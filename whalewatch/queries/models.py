@@ -83,7 +83,7 @@ def feature_synthesis(spark: SparkSession, folder: str) -> DataFrame:
 
     inp = Inputs(spark, folder)
     ents = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(TR.start, TR.end), inp.payments, inp.quotes,
-                          TR.start, TR.end, COHORT_CAP, trades=inp.trades, instruments=inp.instruments)
+                          TR.start, TR.end, None, trades=inp.trades, instruments=inp.instruments, deposits_in_window=True)
     return dfs(ents.entity_set())[0]
 
 
@@ -101,11 +101,11 @@ def selected_features(spark: SparkSession, folder: str) -> DataFrame:
 
     inp = Inputs(spark, folder)
     tr = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(TR.start, TR.end), inp.payments, inp.quotes,
-                        TR.start, TR.end, COHORT_CAP, trades=inp.trades, instruments=inp.instruments)
+                        TR.start, TR.end, COHORT_CAP, trades=inp.trades, instruments=inp.instruments, deposits_in_window=True)
     _, fs = dfs(tr.entity_set())
     chosen = fs.subset([n for n in SELECTED if n in set(fs.names)])
     sc = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(SR.start, SR.end), inp.payments, inp.quotes,
-                        SR.start, SR.end, None, moments=tr.moments, trades=inp.trades, instruments=inp.instruments)
+                        SR.start, SR.end, None, moments=tr.moments, trades=inp.trades, instruments=inp.instruments, deposits_in_window=True)
     return model_matrix(sc.entity_set(), chosen)
 
 
@@ -229,7 +229,7 @@ def features_reload(spark: SparkSession, folder: str) -> DataFrame:
     _, fs = training.load_artifacts(spark, path)
     ents = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(SR.start, SR.end), inp.payments, inp.quotes,
                           SR.start, SR.end, None, moments=training.saved_moments(fs), trades=inp.trades,
-                          instruments=inp.instruments)
+                          instruments=inp.instruments, deposits_in_window=True)
     return model_matrix(ents.entity_set(), fs)
 
 
