@@ -22,7 +22,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from whalewatch.llm.components import components
@@ -32,7 +32,6 @@ from whalewatch.llm.storage import stored
 
 BUCKET_BITS = 20  # how frequent an n-gram is gets counted in so many buckets
 CHUNKS = 64
-MAX_BROADCAST_IDS = 500_000  # 8 MB; beyond that the ids are joined by a shuffle
 
 
 def bucket(grams: np.ndarray) -> np.ndarray:
@@ -67,7 +66,12 @@ def frequencies(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def rarest_needed(size: int, percent: int) -> int:
-    """How many of its rarest n-grams a text must look up to find every other text that is alike enough."""
+    """How many of its rarest n-grams a text must look up to find every other text that is alike enough.
+
+    None if a single n-gram more or less already makes too large a difference.
+    """
+    if 100 * size < percent * (size + 1):
+        return 0
     return size - -(-percent * size // 100) + 1
 
 
@@ -96,18 +100,6 @@ def digest(grams: np.ndarray) -> int:
     return int.from_bytes(blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def with_grams(docs: DataFrame, n: int) -> DataFrame:
-    """The digest and all n-grams of each text."""
-
-    def describe(batches):
-        for batch in batches:
-            sets = [gram_set(text.as_py(), n) for text in batch["text"]]
-            lists = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(map(digest, sets), pa.int64()), lists], ["row", "grams"])
-
-    return docs.mapInArrow(describe, "row long, grams array<long>")
-
-
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents by links: Jaccard similarity of word n-grams of ``percent`` or more.
 
@@ -118,27 +110,24 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
     described = stored(sets_and_rarest(docs, n, percent))
     members = described.select("doc_id", "size", "row")
 
-    # first block of columns: the rarest n-grams, where more than one row has them
-    entries = described.select(F.explode("rare").alias("gram"), "row", "size")
-    shared = entries.groupBy("gram").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a <> b")
-    entries = stored(entries.join(shared.select("gram"), "gram").distinct())
-    # ... and where the sizes of the rows are close
-    column = ["gram", "class"]
-    entries = entries.select("gram", "row", "size", F.explode(near_classes("size", percent)).alias("class"))
-    shared = entries.groupBy(column).agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a <> b")
-    entries = stored(entries.join(shared.select(column), column))
-
-    involved = members.join(entries.select("row").distinct(), "row", "left_semi").groupBy("row").agg(F.min("doc_id").alias("doc_id"))
-    involved = stored(involved.select("doc_id"))
-    ids = F.broadcast(involved) if involved.count() <= MAX_BROADCAST_IDS else involved
-    full = stored(with_grams(docs.join(ids, "doc_id", "left_semi"), n))
-
-    # clusters of rows that hang together by such columns, then their full overlaps
-    first = entries.groupBy(column).agg(F.min("row").alias("a"))
-    clusters = components(entries.join(first, column).select("a", F.col("row").alias("b")))
-    clusters = clusters.select(F.col("node").alias("row"), F.col("label").alias("cluster"))
-    sizes = entries.select("row", "size").distinct()
-    links = links_within_clusters(sizes.join(clusters, "row"), full, percent)
+    rows = described.where("size > 0").groupBy("row").agg(
+        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("rare").alias("rare")
+    )
+    rows = stored(rows)
+
+    # first block of columns: the rarest n-grams, where rows of close sizes hang together
+    column = Window.partitionBy("gram", "class")
+    entries = rows.select(F.explode("rare").alias("gram"), "row", "size").repartition("gram")
+    entries = entries.select("gram", "row", F.explode(near_classes("size", percent)).alias("class"))
+    met = entries.select(F.min("row").over(column).alias("a"), F.col("row").alias("b")).where("a <> b")
+    clusters = components(met).select(F.col("node").alias("row"), F.col("label").alias("cluster"))
+
+    # second block: the full overlaps within each cluster
+    def row_and_grams(text: str) -> tuple[int, np.ndarray]:
+        found = gram_set(text, n)
+        return digest(found), found
+
+    links = links_within_clusters(rows.drop("rare").join(clusters, "row"), docs, row_and_grams, percent)
 
     # rows that share a doc_id hang together, and all documents of a row
     doubled = members.groupBy("doc_id").agg(F.min("row").alias("a"), F.max("row").alias("b"), F.max("size").alias("n_shingles"))

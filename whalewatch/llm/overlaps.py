@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from whalewatch.llm.storage import stored
 
-BLOCK_ENTRIES = 500_000  # n-grams in a block of rows
+BLOCK_ENTRIES = 1_000_000  # n-grams in a block of rows
+BLOCK_ROWS = 2048
+MAX_BROADCAST_ROWS = 200_000  # 12 MB; beyond that texts and their blocks are joined by a shuffle
 BLOCK_COLUMNS = 4096
 
 
@@ -68,24 +71,31 @@ def size_class(size: Column | str, percent: int) -> Column:
 
 
 def near_classes(size: Column | str, percent: int) -> Column:
-    """The class of a size and its two neighbours."""
+    """The class of a size and the next; sizes of the same or of neighbouring classes have one in common."""
     own = size_class(size, percent)
-    return F.array(own - 1, own, own + 1)
+    return F.array(own, own + 1)
 
 
-def links_within_clusters(rows: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def links_within_clusters(rows: DataFrame, texts: DataFrame, sets_of: Callable[[str], tuple[int, np.ndarray]], percent: int) -> DataFrame:
     """Links (a, b) that connect every two rows of a cluster that are alike enough.
 
-    ``rows`` holds row, cluster and size, ``full`` row and grams. Rows are dealt
-    to blocks of bounded size by cluster and class of size, and each block is
-    compared with the blocks of its own and of the next class. Which blocks a row
-    meets is settled before its n-grams are sent there.
+    ``rows`` holds row, cluster, size, and doc_id, a document with that row's set;
+    ``texts`` holds doc_id and text, and ``sets_of`` gives a text's row and set.
+    A cluster that fits in one block is one product. Larger ones are dealt to blocks
+    by class of size, and each block meets those of its own and of the next class.
+    Texts travel instead of their sets, as they are smaller, and only once it is
+    settled which blocks they meet.
     """
-    rows = stored(rows.withColumn("class", size_class("size", percent)))
-    number = F.ceil(F.sum("size") / F.lit(BLOCK_ENTRIES)).cast("int")
-    blocks = rows.groupBy("cluster", "class").agg(number.alias("blocks"), F.count("*").alias("n"))
+    number = F.ceil(F.greatest(F.sum("size") / F.lit(BLOCK_ENTRIES), F.count("*") / F.lit(BLOCK_ROWS))).cast("int")
+    whole = rows.groupBy("cluster").agg((number == 1).alias("whole"))
+    rows = rows.join(whole, "cluster")
+    rows = stored(rows.withColumn("class", F.when(F.col("whole"), 0).otherwise(size_class("size", percent))))
+    alone = rows.where("whole").select("cluster", *(F.lit(0).alias(c) for c in "xyij"), "row", "doc_id", F.lit(True).alias("left"), F.lit(True).alias("right"))
+
+    rows = rows.where("not whole")
+    blocks = rows.groupBy("cluster", "class").agg(number.alias("blocks"))
     dealt = rows.join(blocks, ["cluster", "class"]).select(
-        "cluster", "class", F.pmod(F.xxhash64("row"), "blocks").cast("int").alias("block"), "n", "row"
+        "cluster", "class", F.pmod(F.xxhash64("row"), "blocks").cast("int").alias("block"), "row", "doc_id"
     )
 
     def meeting(own: str, other: str, step: int, mine: str, theirs: str) -> DataFrame:
@@ -93,22 +103,30 @@ def links_within_clusters(rows: DataFrame, full: DataFrame, percent: int) -> Dat
         there = blocks.select("cluster", F.col("class").alias(other), F.col("blocks").alias("there"))
         ways = F.explode(F.array(F.col("class"), F.col("class") + step))
         sent = dealt.withColumnRenamed("block", mine).withColumn(other, ways).withColumnRenamed("class", own)
-        sent = sent.join(there, ["cluster", other]).where((F.col(own) != F.col(other)) | (F.col("n") > 1))
+        sent = sent.join(there, ["cluster", other])
         sent = sent.withColumn(theirs, F.explode(F.sequence(F.lit(0), F.col("there") - 1)))
-        return sent.select(*key, "row", F.lit(step > 0).alias("left"))
+        # within a class, blocks i and j meet once
+        return sent.where((F.col("x") != F.col("y")) | (F.col("i") <= F.col("j"))).select(*key, "row", "doc_id", F.lit(step > 0).alias("left"))
 
     key = ["cluster", "x", "y", "i", "j"]
     sides = meeting("x", "y", 1, "i", "j").unionByName(meeting("y", "x", -1, "j", "i"))
-    sides = sides.groupBy(*key, "row").agg(F.max("left").alias("left"), F.max(~F.col("left")).alias("right"))
+    sides = sides.groupBy(*key, "row", "doc_id").agg(F.max("left").alias("left"), F.max(~F.col("left")).alias("right"))
+    sides = stored(alone.unionByName(sides))
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        found = [sets_of(text) for text in tile["text"]]
+        # documents with the same doc_id may have other texts
+        fits = np.array([row == held[0] for row, held in zip(tile["row"], found)], bool)
+        tile = tile.drop(columns="text").assign(set=[held[1] for held in found])[fits].drop_duplicates("row")
         left, right = tile[tile["left"]], tile[tile["right"]]
         if not len(left) or not len(right):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        overlap = overlap_counts(list(left["grams"]), list(right["grams"]))
-        union = np.add.outer(left["grams"].map(len).to_numpy(), right["grams"].map(len).to_numpy()) - overlap
+        overlap = overlap_counts(list(left["set"]), list(right["set"]))
+        union = np.add.outer(left["set"].map(len).to_numpy(), right["set"].map(len).to_numpy()) - overlap
         a, b = np.nonzero(100 * overlap >= percent * union)
         pairs = np.column_stack([left["row"].to_numpy()[a], right["row"].to_numpy()[b]])
         return pd.DataFrame(forest(pairs), columns=["a", "b"]).astype("int64")
 
-    return sides.join(full, "row").groupBy(key).applyInPandas(compare, "a long, b long")
+    few = sides.count() <= MAX_BROADCAST_ROWS
+    sent = texts.join(F.broadcast(sides) if few else sides, "doc_id")
+    return sent.groupBy(key).applyInPandas(compare, "a long, b long")
