@@ -1,15 +1,15 @@
-"""Documents that share most of their word n-grams, exactly.
+"""Documents that share most of their word n-grams.
 
 The overlaps of all documents are the product of the document by n-gram matrix
-with itself. It is computed in two blocks of columns. Two documents that are
-alike enough must share one of their rarest n-grams, as many as their size and
-the threshold leave room for; so the first block holds only those columns, and
-nearly all pairs fall out there. The second block adds up the full overlap of
-the remaining pairs, of which those below the bound from both sizes are dropped.
-
-Documents with the same n-grams are one row of the matrix, so exact copies cost
-nothing. Rows that hang together by rare columns form a cluster, whose overlaps
-are computed in blocks of bounded size. The work of a cluster of near copies that
+with itself, of which only the blocks near large overlaps are computed. Documents
+with the same n-grams are one row of the matrix, so exact copies cost nothing.
+Rows that may be alike are brought into one cluster by banded MinHash values, in so
+many bands that a pair at the threshold is overlooked with a probability below
+OVERLOOKED. Each cluster's overlaps are then added up exactly, in blocks of bounded
+size, and pairs below the bound that follows from both sizes are dropped.
+
+A single shared n-gram, or a passage that many texts hold, brings no rows together,
+so clusters stay small in large corpora. The work of a cluster of near copies that
 differ from each other grows with the square of its number of blocks.
 
 Null and empty texts have no n-grams and link with nothing. Rows with equal
@@ -18,82 +18,57 @@ doc_id count as one document that holds whatever any of them holds.
 
 from __future__ import annotations
 
+import math
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whalewatch.llm.components import components
-from whalewatch.llm.overlaps import links_within_clusters, near_classes
-from whalewatch.llm.shingles import gram_set
+from whalewatch.llm.overlaps import links_within_clusters
+from whalewatch.llm.shingles import gram_set, mixed
 from whalewatch.llm.storage import stored
 
-BUCKET_BITS = 20  # how frequent an n-gram is gets counted in so many buckets
-CHUNKS = 64
+OVERLOOKED = 1e-9
+BAND_ROWS = 4  # MinHash values in a band
+CHUNK = 4096  # n-grams hashed at once
 
 
-def bucket(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+def n_bands(percent: int) -> int:
+    """Bands that leave a pair at the threshold without a common one as rarely as OVERLOOKED says."""
+    agree = (percent / 100) ** BAND_ROWS
+    return math.ceil(math.log(OVERLOOKED) / math.log1p(-agree)) if agree < 1 else 1
 
 
-def frequencies(texts: DataFrame, n: int) -> np.ndarray:
-    """About how many texts hold the n-grams of each bucket, over all texts.
-
-    The driver gets one number for each bucket, however large the corpus is.
-    """
-
-    def count(batches):
-        counts = np.zeros(1 << BUCKET_BITS, np.int64)
-        for batch in batches:
-            held = [np.empty(0, np.int64)]
-            for text in batch["text"]:
-                held.append(bucket(gram_set(text.as_py(), n)))
-            counts += np.bincount(np.concatenate(held), minlength=len(counts))
-        parts = counts.astype(np.int32).reshape(CHUNKS, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["chunk", "counts"])
-
-    def add(chunk):
-        total = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in chunk["counts"])
-        return chunk[["chunk"]].head(1).assign(counts=[np.minimum(total, 2**31 - 1).astype(np.int32).tobytes()])
-
-    schema = "chunk int, counts binary"
-    rows = texts.mapInArrow(count, schema).groupBy("chunk").applyInPandas(add, schema).collect()
-    counts = {r["chunk"]: r["counts"] for r in rows}
-    empty = bytes(4 * (1 << BUCKET_BITS) // CHUNKS)
-    return np.frombuffer(b"".join(counts.get(i, empty) for i in range(CHUNKS)), np.int32)
-
-
-def rarest_needed(size: int, percent: int) -> int:
-    """How many of its rarest n-grams a text must look up to find every other text that is alike enough.
-
-    None if a single n-gram more or less already makes too large a difference.
-    """
-    if 100 * size < percent * (size + 1):
-        return 0
-    return size - -(-percent * size // 100) + 1
+def band_keys(grams: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """A key for each band of MinHash values; ``seeds`` has a row of odd numbers for each band."""
+    least = np.full(seeds.size, 2**64 - 1, np.uint64)
+    for start in range(0, len(grams), CHUNK):
+        hashes = grams[start : start + CHUNK] * seeds.reshape(-1, 1)
+        np.minimum(least, hashes.min(axis=1), out=least)
+    key = np.arange(len(seeds), dtype=np.uint64)
+    for values in least.reshape(seeds.shape).T:
+        key = mixed(key + values)
+    return key
 
 
-def sets_and_rarest(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """For each text: the size and a digest (``row``) of its n-grams, and the rarest ones."""
-    counts = frequencies(docs.select("text"), n)
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+def sets_and_bands(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """For each text: the size and a digest (``row``) of its n-grams, and its band keys."""
+    seeds = np.random.default_rng(1).integers(0, 2**64, (n_bands(percent), BAND_ROWS), dtype=np.uint64) | np.uint64(1)
 
     def describe(batches):
         for batch in batches:
-            sizes, rows, rare = [], [], []
-            for text in batch["text"]:
-                grams = gram_set(text.as_py(), n)
-                size = len(grams)
-                order = np.lexsort((grams, shared.value[bucket(grams)]))[: rarest_needed(size, percent)] if size else []
-                sizes.append(size)
-                rows.append(digest(grams) if size else None)
-                rare.append(grams[order].view(np.int64) if size else np.empty(0, np.int64))
-            lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, rare)]).astype(np.int32), np.concatenate(rare))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(rows, pa.int64()), lists], ["doc_id", "size", "row", "rare"])
+            sets = [gram_set(text.as_py(), n) for text in batch["text"]]
+            rows = [digest(s) if len(s) else None for s in sets]
+            keys = [band_keys(s, seeds).view(np.int64) if len(s) else [] for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(rows, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "size", "row", "bands"],
+            )
 
-    return docs.mapInArrow(describe, "doc_id long, size long, row long, rare array<long>")
+    return docs.mapInArrow(describe, "doc_id long, size long, row long, bands array<long>")
 
 
 def digest(grams: np.ndarray) -> int:
@@ -107,27 +82,26 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
     the most of its rows) and component_id, the smallest doc_id that links reach.
     """
     docs = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
-    described = stored(sets_and_rarest(docs, n, percent))
+    described = stored(sets_and_bands(docs, n, percent))
     members = described.select("doc_id", "size", "row")
 
     rows = described.where("size > 0").groupBy("row").agg(
-        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("rare").alias("rare")
+        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bands").alias("bands")
     )
     rows = stored(rows)
 
-    # first block of columns: the rarest n-grams, where rows of close sizes hang together
-    column = Window.partitionBy("gram", "class")
-    entries = rows.select(F.explode("rare").alias("gram"), "row", "size").repartition("gram")
-    entries = entries.select("gram", "row", F.explode(near_classes("size", percent)).alias("class"))
-    met = entries.select(F.min("row").over(column).alias("a"), F.col("row").alias("b")).where("a <> b")
+    # clusters of rows that have a band in common
+    entries = rows.select(F.explode("bands").alias("band"), "row")
+    heads = entries.groupBy("band").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a <> b")
+    met = entries.join(heads.select("band", "a"), "band").select("a", F.col("row").alias("b"))
     clusters = components(met).select(F.col("node").alias("row"), F.col("label").alias("cluster"))
 
-    # second block: the full overlaps within each cluster
+    # the overlaps within each cluster
     def row_and_grams(text: str) -> tuple[int, np.ndarray]:
         found = gram_set(text, n)
         return digest(found), found
 
-    links = links_within_clusters(rows.drop("rare").join(clusters, "row"), docs, row_and_grams, percent)
+    links = links_within_clusters(rows.drop("bands").join(clusters, "row"), docs, row_and_grams, percent)
 
     # rows that share a doc_id hang together, and all documents of a row
     doubled = members.groupBy("doc_id").agg(F.min("row").alias("a"), F.max("row").alias("b"), F.max("size").alias("n_shingles"))

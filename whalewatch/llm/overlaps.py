@@ -70,12 +70,6 @@ def size_class(size: Column | str, percent: int) -> Column:
     return F.floor(F.log(F.col(size).cast("double") if isinstance(size, str) else size.cast("double")) / ratio).cast("int")
 
 
-def near_classes(size: Column | str, percent: int) -> Column:
-    """The class of a size and the next; sizes of the same or of neighbouring classes have one in common."""
-    own = size_class(size, percent)
-    return F.array(own, own + 1)
-
-
 def links_within_clusters(rows: DataFrame, texts: DataFrame, sets_of: Callable[[str], tuple[int, np.ndarray]], percent: int) -> DataFrame:
     """Links (a, b) that connect every two rows of a cluster that are alike enough.
 
