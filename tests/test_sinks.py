@@ -76,3 +76,9 @@ def test_prediction_records_layouts(spark):
     assert (old[2].class_prediction, old[2].prob) == (0.75, 0.0)
     cols = prediction_records(scores).columns
     assert cols == list(PREDICTION_COLUMNS)
+
+
+def test_upsert_starts_a_table(spark, tmp_path):
+    t = sinks.PredictionTable(spark, str(tmp_path / "pred"))
+    new = rows(spark, [("clv_prediction", D, "randomforest", 1, 1.0, 0.9)])
+    assert sinks.upsert_predictions(t, new) == sinks.upsert_predictions(t, new) == 1

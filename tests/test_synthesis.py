@@ -85,3 +85,8 @@ def test_selected_features_equal_full_columns(spark):
     part = model_matrix(es, sub)
     full = matrix.select("user_id", *sub.columns)
     assert sorted(map(tuple, part.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_unsupported_depth_is_refused(spark):
+    with pytest.raises(ValueError):
+        synthesize(small_set(spark), max_depth=3)

@@ -67,7 +67,8 @@ def forest(problem_type: str, n_trees: int = N_TREES, max_depth: int = MAX_DEPTH
         args["weightCol"] = weight_col
     if problem_type == REGRESSION:
         return RandomForestRegressor(featureSubsetStrategy="all", **args)
-    return RandomForestClassifier(**args)
+    # named, as a forest of one tree would otherwise search all features at each split
+    return RandomForestClassifier(featureSubsetStrategy="sqrt", **args)
 
 
 def fit_forest(train: DataFrame, feature_columns: list[str], problem_type: str,

@@ -174,7 +174,12 @@ def _own(e: Entity) -> tuple[list[Feature], list[Feature]]:
 
 
 def synthesize(es: EntitySet, max_depth: int = 2) -> list[Feature]:
-    """Every type-valid feature of the target up to ``max_depth``, ordered by depth then name."""
+    """Every type-valid feature of the target up to ``max_depth``, ordered by depth then name.
+
+    Raises ``ValueError`` for depths other than 1 and 2.
+    """
+    if max_depth not in (1, 2):
+        raise ValueError(f"features can be one or two steps deep, not {max_depth}")
     p, t, c = es.parent, es.target, es.child
     t_ident, t_trans = _own(t)
     c_ident, c_trans = _own(c)

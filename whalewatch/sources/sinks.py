@@ -128,8 +128,9 @@ def merge_predictions(target: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 
 def upsert_predictions(table: PredictionTable, new_rows: DataFrame) -> int:
-    """Merge new rows into the table by key and commit atomically."""
-    return table.replace(merge_predictions(table.read(), new_rows))
+    """Merge new rows into the table by key, or start the table with them; a rerun adds no rows."""
+    old = table.read() if table.exists() else new_rows.limit(0)
+    return table.replace(merge_predictions(old, new_rows))
 
 
 def repair_layout(rows: DataFrame) -> DataFrame:
