@@ -9,7 +9,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
-from whalewatch.llm import mixing, ngram_join, passages, pieces, projections, quality, secrets, tokencount, toxicity, voronoi
+from whalewatch.llm import mixing, ngram_join, overlaps, passages, pieces, projections, quality, secrets, tokencount, toxicity, voronoi
 
 ODD_TEXTS = [None, "", "  ", "a  b", "don't I'LL", "é😀 x\x00y", "\n\n a \n", "x" * 3000, "<|endoftext|>a", "   12.5 ", "ΟΔΟΣ"]
 DOCS = "doc_id long, text string, source string, score double"
@@ -40,7 +40,9 @@ def test_counts_equal_the_library(spark):
     assert [r["n"] for r in rows] == [len(library.encode(r["text"] or "", add_special_tokens=False).ids) for r in rows]
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("block_rows", [2048, 1])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(overlaps, "BLOCK_ROWS", block_rows)
     base = words(1, 80).split()
     edited = [" ".join(base[:i] + ["changed"] + base[i + 1:]) for i in (5, 40, 79)]
     texts = [None, "", "two words", "TWO words", *edited, " ".join(base), words(2, 60), words(2, 60), words(3, 60)]
