@@ -9,7 +9,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
-from whalewatch.llm import mixing, ngram_join, overlaps, passages, pieces, projections, quality, secrets, tokencount, toxicity, voronoi
+from whalewatch.llm import mixing, ngram_join, overlaps, passages, pieces, projections, quality, secrets, shingles, tokencount, toxicity, voronoi
 
 ODD_TEXTS = [None, "", "  ", "a  b", "don't I'LL", "é😀 x\x00y", "\n\n a \n", "x" * 3000, "<|endoftext|>a", "   12.5 ", "ΟΔΟΣ"]
 DOCS = "doc_id long, text string, source string, score double"
@@ -70,6 +70,23 @@ def test_passage_in_the_middle_of_texts_is_found(spark):
     assert {r["doc_id"] for r in rows if r["removed"]} == {1}
 
 
+def test_all_paragraphs_that_meet_are_compared(spark):
+    # the first two texts are alike; each of the others shares only a phrase with them
+    def uncut(text):  # all but the last word are one paragraph
+        n = len(text.split())
+        return passages.cuts(shingles.word_hashes(text.encode())[0]).tolist() == [0, n - 1, n]
+
+    def late(text):  # others come first in the order of nodes
+        return passages.node(shingles.grams(shingles.word_hashes(text.encode())[0][:-1], 5)).view(np.int64) > 2**62
+
+    pairs = ((words(i, 16), f"other {words(i, 16).split(' ', 1)[1]}") for i in range(9000))
+    alike = next(p for p in pairs if all(uncut(t) and late(t) for t in p))
+    phrase = lambda i: " ".join(alike[0].split()[i % 9 + 1 : i % 9 + 8])
+    others = [t for t in (f"{phrase(i)} {words(10000 + i, 6)}" for i in range(1000)) if uncut(t)]
+    rows = passages.repeated_passages(docs_of(spark, [*alike, *others])).collect()
+    assert {(r["doc_id"], r["removed"]) for r in rows} == {(0, False), (1, True)}
+
+
 @pytest.mark.parametrize("search", ["exact", "projected"])
 def test_vector_search_equals_brute_force(spark, search):
     points = np.random.default_rng(0).integers(-9, 9, (300, 8))

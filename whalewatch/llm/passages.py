@@ -3,9 +3,9 @@
 Texts are cut into paragraphs where their own words say so: after a word pair
 whose hash is the smallest within CUT_REACH words. A passage is therefore cut the
 same way wherever it stands, also in the middle of a line. MinHash values of a
-paragraph's word n-grams are banded; paragraphs that collide in a band are joined,
-the exact Jaccard similarity of their n-grams is verified, and the clusters of
-similar paragraphs are the connected components.
+paragraph's word n-grams are banded; of the different paragraphs that bands bring
+together, every two are compared by the exact Jaccard similarity of their n-grams,
+and the clusters of similar paragraphs are the connected components.
 
 Paragraphs of fewer than MIN_WORDS words are left out, so short common lines such
 as licence notices are no repeats; so are null and empty texts, and repeats within
@@ -14,27 +14,28 @@ one document. Of each cluster the first paragraph (by doc_id and place) stays.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whalewatch.llm.components import components
+from whalewatch.llm.overlaps import links_within_clusters
 from whalewatch.llm.shingles import grams, mixed, word_hashes
 from whalewatch.llm.storage import stored
 
 CUT_REACH = 7
 MIN_WORDS = 10
+BAND_ROWS = 3  # a single common phrase seldom brings paragraphs together
 MAX_BROADCAST_IDS = 500_000
 
 
-def tuned_bands(similarity: float, recall: float, most: int = 64) -> tuple[int, int]:
-    """Bands and rows in a band: the fewest MinHash keys that reach the recall, then the most rows."""
-    for bands in range(1, most + 1):
-        rows = [r for r in range(1, most // bands + 1) if 1 - (1 - similarity**r) ** bands >= recall]
-        if rows:
-            return bands, max(rows)
-    raise ValueError("no banding reaches this recall")
+def n_bands(percent: int, recall: float) -> int:
+    """Bands of BAND_ROWS MinHash values in which pairs at the threshold meet with this probability."""
+    agree = (percent / 100) ** BAND_ROWS
+    return math.ceil(math.log(1 - recall) / math.log1p(-agree)) if agree < 1 else 1
 
 
 def cuts(words: np.ndarray) -> np.ndarray:
@@ -48,17 +49,14 @@ def cuts(words: np.ndarray) -> np.ndarray:
     return np.unique(np.r_[0, inner, len(words)])
 
 
-def paragraphs(text: str | None, n: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """First word, last word + 1, and the n-gram hashes of each long enough paragraph."""
-    words = word_hashes((text or "").encode())[0]
+def paragraphs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and last word + 1 of each long enough paragraph."""
     if len(words) < MIN_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.int64), []
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     edges = cuts(words)
     starts, ends = edges[:-1], edges[1:]
     long = ends - starts >= MIN_WORDS
-    starts, ends = starts[long], ends[long]
-    found = grams(words, n)
-    return starts, ends, [found[a : b - n + 1] for a, b in zip(starts, ends)]
+    return starts[long], ends[long]
 
 
 def node(part: np.ndarray) -> np.uint64:
@@ -66,23 +64,27 @@ def node(part: np.ndarray) -> np.uint64:
     return mixed(part).sum(dtype=np.uint64)
 
 
-def described(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
+def described(docs: DataFrame, n: int, bands: int) -> DataFrame:
     """Every paragraph with its place, its node and its band keys."""
-    seeds = mixed(np.arange(1, bands * rows + 1, dtype=np.uint64))
+    seeds = mixed(np.arange(1, bands * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def describe(batches):
         for batch in batches:
             ids, first, last, nodes, keys = [], [], [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                starts, ends, parts = paragraphs(text.as_py(), n)
-                if not parts:
+                words = word_hashes((text.as_py() or "").encode())[0]
+                starts, ends = paragraphs(words)
+                if not len(starts):
                     continue
-                flat = np.concatenate(parts)
-                begins = np.cumsum([0, *map(len, parts[:-1])])
-                least = np.array([np.minimum.reduceat(mixed(flat ^ s), begins) for s in seeds])
-                band = least.reshape(bands, rows, -1)
-                key = sum(mixed(band[:, r] + np.uint64(r)) for r in range(rows)) + np.arange(bands, dtype=np.uint64)[:, None]
-                ids += [doc_id] * len(parts)
+                sizes = ends - starts - n + 1
+                begins = np.cumsum(sizes) - sizes
+                flat = grams(words, n)[np.arange(sizes.sum()) + np.repeat(starts - begins, sizes)]
+                least = np.array([np.minimum.reduceat(flat * s, begins) for s in seeds])
+                band = least.reshape(bands, BAND_ROWS, -1)
+                key = np.arange(bands, dtype=np.uint64)[:, None]
+                for r in range(BAND_ROWS):
+                    key = mixed(key + band[:, r])
+                ids += [doc_id] * len(starts)
                 first.append(starts)
                 last.append(ends)
                 nodes.append(np.add.reduceat(mixed(flat), begins))
@@ -96,21 +98,29 @@ def described(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, start long, end long, node long, keys array<long>")
 
 
-def with_grams(docs: DataFrame, n: int) -> DataFrame:
-    """Every paragraph's node and n-grams."""
+def with_texts(docs: DataFrame, n: int) -> DataFrame:
+    """Every paragraph's node, number of different n-grams and text."""
 
     def describe(batches):
         for batch in batches:
-            parts = [p for text in batch["text"] for p in paragraphs(text.as_py(), n)[2]]
-            nodes = np.array([node(p) for p in parts], np.uint64).view(np.int64)
-            lists = pa.array([np.unique(p).view(np.int64) for p in parts], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), lists], ["node", "grams"])
-
-    return docs.mapInArrow(describe, "node long, grams array<long>")
+            nodes, sizes, texts = [], [], []
+            for text in batch["text"]:
+                data = (text.as_py() or "").encode()
+                words, opens, closes = word_hashes(data)
+                found = grams(words, n)
+                for a, b in zip(*paragraphs(words)):
+                    part = found[a : b - n + 1]
+                    nodes.append(node(part))
+                    sizes.append(len(np.unique(part)))
+                    texts.append(data[opens[a] : closes[b - 1]].decode())
+            columns = [pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), pa.array(texts, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "size", "text"])
+
+    return docs.mapInArrow(describe, "node long, size long, text string")
 
 
 def repeated_passages(
-    docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.95, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, n: int = 5, percent: int = 80, recall: float = 0.999, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Paragraphs that other documents repeat.
 
@@ -118,23 +128,28 @@ def repeated_passages(
     removed: whether an earlier paragraph of the cluster stays instead.
     """
     docs = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
-    bands, rows = tuned_bands(similarity, recall)
-    found = stored(described(docs, n, bands, rows))
+    found = stored(described(docs, n, n_bands(percent, recall)))
 
-    # paragraphs that collide in a band though their n-grams differ
+    # clusters of paragraphs that have a band in common though their n-grams differ
     keys = found.select(F.explode("keys").alias("key"), "node")
     heads = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a <> last")
-    pairs = stored(keys.join(heads.select("key", "a"), "key").where("node <> a").select("a", F.col("node").alias("b")).distinct())
-    nodes = stored(pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct())
-    holders = stored(found.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
+    met = keys.join(heads.select("key", "a"), "key").select("a", F.col("node").alias("b"))
+    clusters = stored(components(met).select("node", F.col("label").alias("cluster")))
+
+    # one text of each of these paragraphs
+    holders = found.join(clusters, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    holders = stored(holders.select("doc_id").distinct())
     holders = F.broadcast(holders) if holders.count() <= MAX_BROADCAST_IDS else holders
-    full = with_grams(docs.join(holders, "doc_id", "left_semi"), n).join(nodes, "node", "left_semi")
+    full = with_texts(docs.join(holders, "doc_id", "left_semi"), n).join(clusters, "node")
     full = stored(full.dropDuplicates(["node"]))
-    side = lambda c: full.select(F.col("node").alias(c), F.col("grams").alias(f"{c}_grams"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    overlap = F.size(F.array_intersect("a_grams", "b_grams"))
-    union = F.size("a_grams") + F.size("b_grams") - overlap
-    group = components(both.where(overlap >= F.lit(similarity) * union))
+
+    # the overlaps within each cluster
+    def node_and_grams(text: str) -> tuple[int, np.ndarray]:
+        part = grams(word_hashes(text.encode())[0], n)
+        return int(node(part).view(np.int64)), np.unique(part)
+
+    rows = full.select(F.col("node").alias("row"), "cluster", "size", F.col("node").alias("doc_id"))
+    group = components(links_within_clusters(rows, full.select(F.col("node").alias("doc_id"), "text"), node_and_grams, percent))
 
     places = found.select("doc_id", "start", "end", "node").join(group, "node", "left")
     places = places.select("doc_id", "start", "end", F.coalesce("label", "node").alias("cluster"))
