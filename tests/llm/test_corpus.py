@@ -70,6 +70,17 @@ def test_passage_in_the_middle_of_texts_is_found(spark):
     assert {r["doc_id"] for r in rows if r["removed"]} == {1}
 
 
+def test_every_shared_run_of_over_fifty_words_is_found_in_full(spark):
+    runs = [words(100 + i, 51 + i % 30) for i in range(60)]
+    texts = [f"{words(200 + i, 20 + i)} {run} {words(300 + i, 30)}" for i, run in enumerate(runs)]
+    texts += [f"{words(400 + i, 9)} {run}" for i, run in enumerate(runs)]
+    rows = passages.repeated_passages(docs_of(spark, texts)).collect()
+    found = {(r["doc_id"], r["start"], r["end"], r["removed"]) for r in rows}
+    for i, run in enumerate(runs):
+        n = len(run.split())
+        assert {(i, 20 + i, 20 + i + n, False), (60 + i, 9, 9 + n, True)} <= found
+
+
 def test_all_paragraphs_that_meet_are_compared(spark):
     # the first two texts are alike; each of the others shares only a phrase with them
     def uncut(text):  # all but the last word are one paragraph

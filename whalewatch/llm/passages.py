@@ -1,14 +1,19 @@
-"""Passages that repeat across documents, found paragraph by paragraph.
+"""Passages that repeat across documents: long runs of the same words, and similar paragraphs.
 
-Texts are cut into paragraphs where their own words say so: after a word pair
+Every run of RUN_WORDS words or more that documents share is found in full, wherever
+it stands. Of the word sequences of that length, only those are compared whose
+anchor, the shorter sequence in them with the smallest hash, stands in several
+documents. The first document with a run keeps it.
+
+Similar paragraphs may be shorter. Texts are cut into paragraphs where their own words say so: after a word pair
 whose hash is the smallest within CUT_REACH words. A passage is therefore cut the
 same way wherever it stands, also in the middle of a line. MinHash values of a
 paragraph's word n-grams are banded; of the different paragraphs that bands bring
 together, every two are compared by the exact Jaccard similarity of their n-grams,
 and the clusters of similar paragraphs are the connected components.
 
-Paragraphs of fewer than MIN_WORDS words are left out, so short common lines such
-as licence notices are no repeats; so are null and empty texts, and repeats within
+Paragraphs of fewer than MIN_WORDS words are left out here, so short common lines
+such as licence notices are no repeats; so are null and empty texts, and repeats within
 one document. Of each cluster the first paragraph (by doc_id and place) stays.
 """
 
@@ -18,14 +23,16 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from whalewatch.llm.components import components
 from whalewatch.llm.overlaps import links_within_clusters
-from whalewatch.llm.shingles import grams, mixed, word_hashes
+from whalewatch.llm.shingles import grams, long_grams, mixed, word_hashes
 from whalewatch.llm.storage import stored
 
+RUN_WORDS = 50
+ANCHOR_WORDS = 20
 CUT_REACH = 7
 MIN_WORDS = 10
 BAND_ROWS = 3  # a single common phrase seldom brings paragraphs together
@@ -119,13 +126,91 @@ def with_texts(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(describe, "node long, size long, text string")
 
 
+def least_of(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbours."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
+def anchored(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors of all sequences of RUN_WORDS words, and where the sequences of each begin."""
+    if len(words) < RUN_WORDS:
+        return words[:0], np.empty(0, np.int64)
+    anchors = least_of(long_grams(words, ANCHOR_WORDS), RUN_WORDS - ANCHOR_WORDS + 1)
+    starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
+    return anchors[starts], starts
+
+
+def anchors_of(docs: DataFrame) -> DataFrame:
+    """The anchors of every document."""
+
+    def describe(batches):
+        for batch in batches:
+            found = [anchored(word_hashes((text.as_py() or "").encode())[0])[0] for text in batch["text"]]
+            ids = np.repeat(np.arange(len(found)), list(map(len, found)))
+            anchors = pa.array(np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(ids)), anchors], ["doc_id", "anchor"])
+
+    return docs.mapInArrow(describe, "doc_id long, anchor long")
+
+
+def sequences(docs: DataFrame) -> DataFrame:
+    """Hashes of all sequences of RUN_WORDS words, a row for each anchor and place."""
+
+    def describe(batches):
+        for batch in batches:
+            ids, places, anchors, hashes, sizes = [], [], [], [], []
+            for i, text in enumerate(batch["text"]):
+                words = word_hashes((text.as_py() or "").encode())[0]
+                found, starts = anchored(words)
+                if len(found):
+                    ids.append(np.full(len(found), i))
+                    places.append(starts)
+                    anchors.append(found)
+                    hashes.append(long_grams(words, RUN_WORDS))
+                    sizes.append(np.diff(starts, append=len(hashes[-1])))
+            if ids:
+                ends = np.cumsum(np.r_[0, np.concatenate(sizes)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(hashes).view(np.int64)))
+                columns = [pa.array(np.concatenate(places)), pa.array(np.concatenate(anchors).view(np.int64)), lists]
+                holders = batch["doc_id"].take(pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([holders, *columns], ["doc_id", "start", "anchor", "hashes"])
+
+    return docs.mapInArrow(describe, "doc_id long, start long, anchor long, hashes array<long>")
+
+
+def shared_runs(docs: DataFrame) -> DataFrame:
+    """All runs of RUN_WORDS words or more that several documents hold, as :func:`repeated_passages` gives them."""
+    spread = F.min("doc_id").alias("a"), F.max("doc_id").alias("b")
+    common = stored(anchors_of(docs).groupBy("anchor").agg(*spread).where("a <> b").select("anchor"))
+    held = sequences(docs).join(common, "anchor", "left_semi")
+    held = stored(held.select("doc_id", "start", F.posexplode("hashes").alias("i", "hash")).select("doc_id", (F.col("start") + F.col("i")).alias("at"), "hash"))
+
+    # neighbouring sequences that the same document holds first are one cluster
+    stretch = lambda *keys: F.col("at") - F.dense_rank().over(Window.partitionBy(*keys).orderBy("at"))
+    first = held.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+    first = first.where("first.doc_id <> last").select("hash", F.col("first.doc_id").alias("keeper"), "first.at")
+    first = first.select("hash", "keeper", F.xxhash64("keeper", stretch("keeper")).alias("cluster"))
+
+    runs = held.join(first, "hash").withColumn("stretch", stretch("doc_id", "cluster"))
+    runs = runs.groupBy("doc_id", "cluster", "keeper", "stretch").agg(
+        F.min("at").alias("start"), (F.max("at") + RUN_WORDS).alias("end")
+    )
+    return runs.select("doc_id", "start", "end", "cluster", (F.col("doc_id") != F.col("keeper")).alias("removed"))
+
+
 def repeated_passages(
     docs: DataFrame, n: int = 5, percent: int = 80, recall: float = 0.999, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Paragraphs that other documents repeat.
+    """Long runs of words and paragraphs that other documents repeat.
 
     Returns doc_id, start and end (words of the text, from 0), cluster, and
-    removed: whether an earlier paragraph of the cluster stays instead.
+    removed: whether an earlier passage of the cluster stays instead. A paragraph
+    within a run has a row of its own, so places may overlap.
     """
     docs = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
     found = stored(described(docs, n, n_bands(percent, recall)))
@@ -158,4 +243,4 @@ def repeated_passages(
     )
     repeats = places.join(spread.where("a <> b"), "cluster")
     removed = (F.col("doc_id") != F.col("kept.doc_id")) | (F.col("start") != F.col("kept.start"))
-    return repeats.select("doc_id", "start", "end", "cluster", removed.alias("removed"))
+    return repeats.select("doc_id", "start", "end", "cluster", removed.alias("removed")).unionByName(shared_runs(docs))

@@ -64,6 +64,16 @@ def grams(words: np.ndarray, n: int) -> np.ndarray:
     return found
 
 
+def long_grams(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of each run of ``n`` words, in order, at the same cost for any ``n``; none if there are fewer."""
+    if len(words) < n:
+        return words[:0]
+    up, down = _Powers.get(len(words) + 1)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:-1], out=total[1:])
+    return mixed((total[n:] - total[:-n]) * down[: len(words) - n + 1])
+
+
 def gram_set(text: str | None, n: int) -> np.ndarray:
     """The different n-grams of a text, in ascending order."""
     return np.unique(grams(word_hashes((text or "").encode())[0], n))
