@@ -2,6 +2,7 @@ import datetime as dt
 
 from whalewatch.operators import behaviour, users, value
 from whalewatch.plans.backtest import month_ranges
+from whalewatch.queries import backtest
 
 T0 = dt.datetime(2016, 1, 4, 12, 0)
 
@@ -145,3 +146,8 @@ def test_deposits_after_the_window_are_not_known(spark):
         SELECT 'early' AS payment_id, 1L AS user_id, timestamp'2017-01-21 23:59:59' AS updated_ts
         UNION ALL SELECT 'late', 1L, timestamp'2017-01-22'""")
     assert [r.payment_id for r in payments_in_window(users, payments, 21).collect()] == ["early"]
+
+
+def test_backtest_covers_every_month_with_known_values():
+    months = [str(w["window_start"]) for w in month_ranges(backtest.BACKTEST_FIRST, backtest.BACKTEST_LAST)]
+    assert (months[0], months[-1], len(months)) == ("2016-01-01", "2018-06-01", 30)

@@ -13,8 +13,8 @@ from whalewatch.queries.inputs import Inputs
 from whalewatch.session import fresh_work_path
 
 FIRST, LAST = "2016-01", "2018-11"
-# The months a backtest run covers: the last quarter with a full label horizon.
-BACKTEST_FIRST, BACKTEST_LAST = "2018-04", "2018-06"
+# The months a backtest run covers: all with a full label horizon.
+BACKTEST_FIRST, BACKTEST_LAST = FIRST, "2018-06"
 REPORT_DATE = "2018-12-31"
 
 
@@ -46,7 +46,7 @@ def _backtest_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and score each month of 2018-04 to 2018-06 with its own model."""
+    """Train and score each month of 2016-01 to 2018-06 with its own model."""
     _backtest_rows.cache_clear()
     return _backtest_rows(spark, folder)
 
