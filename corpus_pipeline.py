@@ -26,7 +26,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Keep the first document of each group that shares 80 % of its five-word sequences."""
     groups = ngram_join.near_duplicates(docs, n=5, percent=80)
     others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    docs = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    # rows that repeat a document under its own doc_id; different texts under one doc_id stay
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

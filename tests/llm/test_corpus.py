@@ -9,6 +9,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from whalewatch.llm import mixing, ngram_join, overlaps, passages, pieces, projections, quality, secrets, shingles, tokencount, toxicity, voronoi
 
 ODD_TEXTS = [None, "", "  ", "a  b", "don't I'LL", "é😀 x\x00y", "\n\n a \n", "x" * 3000, "<|endoftext|>a", "   12.5 ", "ΟΔΟΣ"]
@@ -70,6 +71,14 @@ def test_passage_in_the_middle_of_texts_is_found(spark):
     assert {r["doc_id"] for r in rows if r["removed"]} == {1}
 
 
+def test_repeated_rows_of_a_document_stay_once(spark):
+    texts = [words(1, 40), words(1, 40), words(2, 40)]
+    docs = docs_of(spark, texts).unionByName(docs_of(spark, [texts[0], texts[0]]).where("doc_id = 0"))
+    docs = docs.unionByName(docs_of(spark, [words(3, 40)]))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept)) == sorted([(0, texts[0]), (0, words(3, 40)), (2, texts[2])])
+
+
 def test_every_shared_run_of_over_fifty_words_is_found_in_full(spark):
     runs = [words(100 + i, 51 + i % 30) for i in range(60)]
     texts = [f"{words(200 + i, 20 + i)} {run} {words(300 + i, 30)}" for i, run in enumerate(runs)]
