@@ -71,6 +71,13 @@ def test_passage_in_the_middle_of_texts_is_found(spark):
     assert {r["doc_id"] for r in rows if r["removed"]} == {1}
 
 
+def test_all_texts_of_a_document_link(spark):
+    texts = [words(i, 40) for i in range(5)]
+    docs = docs_of(spark, texts).withColumn("doc_id", F.lit(0)).unionByName(docs_of(spark, ["", *texts]).where("doc_id > 0"))
+    rows = ngram_join.near_duplicates(docs).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict.fromkeys(range(6), 0)
+
+
 def test_repeated_rows_of_a_document_stay_once(spark):
     texts = [words(1, 40), words(1, 40), words(2, 40)]
     docs = docs_of(spark, texts).unionByName(docs_of(spark, [texts[0], texts[0]]).where("doc_id = 0"))

@@ -105,7 +105,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
 
     # rows that share a doc_id hang together, and all documents of a row
     doubled = members.groupBy("doc_id").agg(F.min("row").alias("a"), F.max("row").alias("b"), F.max("size").alias("n_shingles"))
-    group = components(links.unionByName(doubled.where("a <> b").select("a", "b")))
+    several = members.join(doubled.where("a <> b").select("doc_id", "a"), "doc_id").select("a", F.col("row").alias("b"))
+    group = components(links.unionByName(several))
     grouped = doubled.select("doc_id", "n_shingles", F.col("a").alias("node")).join(group, "node", "left")
     grouped = stored(grouped.select("doc_id", "n_shingles", F.coalesce("label", "node").alias("label")))
     first = grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
