@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whalewatch.llm import mixing, ngram_join, passages, pieces, projections, quality, secrets, tokencount, toxicity, voronoi
+from whalewatch.llm import (
+    filter_audit, mixing, ngram_join, order_minhash, passages, pieces, projections, quality, ranking, secrets, tokencount,
+    toxicity, voronoi,
+)
 
 MAX_TOKENS = 2048  # the context length that a document should fit in
 
@@ -105,3 +108,18 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The passages that several documents share, and which of them to remove."""
     return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from every source, in all orders that they can run in."""
+    return filter_audit.order_report(filter_audit.failure_counts(table(spark, folder, "documents"), table(spark, folder, "labels")))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share most with each benchmark item, by weighted terms."""
+    return ranking.best_documents(table(spark, folder, "benchmark"), table(spark, folder, "documents"), k=20)
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and how they react when half of a text is replaced."""
+    return order_minhash.edited_fingerprints(table(spark, folder, "documents"))
