@@ -99,21 +99,52 @@ def test_every_shared_run_of_over_fifty_words_is_found_in_full(spark):
 
 def test_all_paragraphs_that_meet_are_compared(spark):
     # the first two texts are alike; each of the others shares only a phrase with them
-    def uncut(text):  # all but the last word are one paragraph
-        n = len(text.split())
-        return passages.cuts(shingles.word_hashes(text.encode())[0]).tolist() == [0, n - 1, n]
-
     def late(text):  # others come first in the order of nodes
-        return passages.node(shingles.grams(shingles.word_hashes(text.encode())[0][:-1], 5)).view(np.int64) > 2**62
+        return passages.node(shingles.grams(shingles.word_hashes(text.encode())[0], 5)).view(np.int64) > 2**62
 
     pairs = ((words(i, 16), f"other {words(i, 16).split(' ', 1)[1]}") for i in range(9000))
-    alike = next(p for p in pairs if all(uncut(t) and late(t) for t in p))
+    alike = next(p for p in pairs if all(map(late, p)))
     phrase = lambda i: " ".join(alike[0].split()[i % 9 + 1 : i % 9 + 8])
-    others = [t for t in (f"{phrase(i)} {words(10000 + i, 6)}" for i in range(1000)) if uncut(t)]
+    others = [f"{phrase(i)} {words(10000 + i, 6)}" for i in range(600)]
     rows = passages.repeated_passages(docs_of(spark, [*alike, *others])).collect()
     assert {(r["doc_id"], r["removed"]) for r in rows} == {(0, False), (1, True)}
 
 
+def test_similar_paragraphs_equal_all_pairs(spark):
+    draw = random.Random(4)
+    texts = [[] for _ in range(40)]
+    for i in range(150):
+        line = words(500 + i, draw.randint(12, 200)).split()
+        first, second = draw.sample(range(40), 2)
+        texts[first].append(" ".join(line))
+        for at in draw.sample(range(len(line)), draw.choice([1, max(1, len(line) // 45), len(line) // 15 + 1])):
+            line[at] = "new"
+        texts[second].append(" ".join(line))
+    docs = ["\n".join(t) for t in texts] + [None, "", *["same " * 30000] * 2]
+
+    def grams(line):
+        w = line.split()
+        return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+
+    lines = []
+    for doc_id, t in enumerate(texts):
+        at = 0
+        for line in t:
+            lines.append((doc_id, at, grams(line)))
+            at += len(line.split())
+    near = set()
+    for i, (d, at, g) in enumerate(lines):
+        for e, to, h in lines[:i]:
+            if d != e and 100 * len(g & h) >= 80 * len(g | h):
+                near |= {(d, at), (e, to)}
+    rows = passages.repeated_passages(docs_of(spark, docs)).collect()
+    starts = {(r["doc_id"], r["start"]) for r in rows}
+    assert len(near) > 100 and len(near & starts) >= 0.99 * len(near)
+    # what is reported besides are runs of 50 words or more within lines, and the long copies
+    assert all(r["end"] - r["start"] >= 50 for r in rows if (r["doc_id"], r["start"]) not in near)
+    assert 43 in {r["doc_id"] for r in rows if r["removed"]}
+
+
 @pytest.mark.parametrize("search", ["exact", "projected"])
 def test_vector_search_equals_brute_force(spark, search):
     points = np.random.default_rng(0).integers(-9, 9, (300, 8))

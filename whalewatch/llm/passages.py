@@ -5,16 +5,17 @@ it stands. Of the word sequences of that length, only those are compared whose
 anchor, the shorter sequence in them with the smallest hash, stands in several
 documents. The first document with a run keeps it.
 
-Similar paragraphs may be shorter. Texts are cut into paragraphs where their own words say so: after a word pair
-whose hash is the smallest within CUT_REACH words. A passage is therefore cut the
-same way wherever it stands, also in the middle of a line. MinHash values of a
+Similar paragraphs may be shorter. A paragraph is a line of text. Very long lines are
+cut where their own words say so, after a word pair whose hash is the smallest within
+CUT_REACH words on both sides, so copies are cut alike. MinHash values of a
 paragraph's word n-grams are banded; of the different paragraphs that bands bring
 together, every two are compared by the exact Jaccard similarity of their n-grams,
 and the clusters of similar paragraphs are the connected components.
 
-Paragraphs of fewer than MIN_WORDS words are left out here, so short common lines
-such as licence notices are no repeats; so are null and empty texts, and repeats within
-one document. Of each cluster the first paragraph (by doc_id and place) stays.
+Paragraphs of fewer than ``min_words`` words are left out here, so short common lines
+such as licence notices are no repeats; edited copies of short lines are not found
+either. Null and empty texts have no paragraphs, and repeats within one document
+don't count. Of each cluster the first paragraph (by doc_id and place) stays.
 """
 
 from __future__ import annotations
@@ -33,8 +34,7 @@ from whalewatch.llm.storage import stored
 
 RUN_WORDS = 50
 ANCHOR_WORDS = 20
-CUT_REACH = 7
-MIN_WORDS = 10
+CUT_REACH = 200  # lines of up to twice as many words stay whole
 BAND_ROWS = 3  # a single common phrase seldom brings paragraphs together
 MAX_BROADCAST_IDS = 500_000
 
@@ -45,24 +45,37 @@ def n_bands(percent: int, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log1p(-agree)) if agree < 1 else 1
 
 
+def least_of(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbours."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
 def cuts(words: np.ndarray) -> np.ndarray:
-    """The places of the words that begin a paragraph, and the end."""
+    """Where a long line is cut: the places of the words that begin a new piece."""
+    if len(words) <= 2 * CUT_REACH + 1:
+        return np.empty(0, np.int64)
     pairs = grams(words, 2)
-    lowest = np.ones(len(pairs), bool)
-    for k in range(1, min(CUT_REACH, len(pairs) - 1) + 1):
-        lowest[k:] &= pairs[k:] < pairs[:-k]
-        lowest[:-k] &= pairs[:-k] < pairs[k:]
-    inner = np.flatnonzero(lowest) + 1
-    return np.unique(np.r_[0, inner, len(words)])
-
-
-def paragraphs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and last word + 1 of each long enough paragraph."""
-    if len(words) < MIN_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    edges = cuts(words)
+    least = least_of(pairs, CUT_REACH)  # of the neighbours from each place on
+    middle = pairs[CUT_REACH : len(pairs) - CUT_REACH]
+    # equal pairs follow each other in monotonous text, which stays whole
+    lowest = (middle < least[: len(middle)]) & (middle <= least[CUT_REACH + 1 :])
+    return np.flatnonzero(lowest) + CUT_REACH + 1
+
+
+def paragraphs(text: bytes, words: np.ndarray, opens: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and last word + 1 of each long enough paragraph; ``opens`` holds the byte place of each word."""
+    breaks = np.flatnonzero(np.frombuffer(text, np.uint8) == 10)
+    edges = np.flatnonzero(np.diff(np.searchsorted(breaks, opens), prepend=-1))
+    ends = np.r_[edges[1:], len(words)] if len(edges) else edges
+    inner = [a + cuts(words[a:b]) for a, b in zip(edges, ends) if b - a > 2 * CUT_REACH + 1]
+    edges = np.unique(np.concatenate([edges, [len(words)], *inner])).astype(np.int64)
     starts, ends = edges[:-1], edges[1:]
-    long = ends - starts >= MIN_WORDS
+    long = ends - starts >= min_words
     return starts[long], ends[long]
 
 
@@ -71,7 +84,7 @@ def node(part: np.ndarray) -> np.uint64:
     return mixed(part).sum(dtype=np.uint64)
 
 
-def described(docs: DataFrame, n: int, bands: int) -> DataFrame:
+def described(docs: DataFrame, n: int, bands: int, min_words: int) -> DataFrame:
     """Every paragraph with its place, its node and its band keys."""
     seeds = mixed(np.arange(1, bands * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -79,8 +92,9 @@ def described(docs: DataFrame, n: int, bands: int) -> DataFrame:
         for batch in batches:
             ids, first, last, nodes, keys = [], [], [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                words = word_hashes((text.as_py() or "").encode())[0]
-                starts, ends = paragraphs(words)
+                data = (text.as_py() or "").encode()
+                words, opens, _ = word_hashes(data)
+                starts, ends = paragraphs(data, words, opens, min_words)
                 if not len(starts):
                     continue
                 sizes = ends - starts - n + 1
@@ -105,7 +119,7 @@ def described(docs: DataFrame, n: int, bands: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, start long, end long, node long, keys array<long>")
 
 
-def with_texts(docs: DataFrame, n: int) -> DataFrame:
+def with_texts(docs: DataFrame, n: int, min_words: int) -> DataFrame:
     """Every paragraph's node, number of different n-grams and text."""
 
     def describe(batches):
@@ -115,7 +129,7 @@ def with_texts(docs: DataFrame, n: int) -> DataFrame:
                 data = (text.as_py() or "").encode()
                 words, opens, closes = word_hashes(data)
                 found = grams(words, n)
-                for a, b in zip(*paragraphs(words)):
+                for a, b in zip(*paragraphs(data, words, opens, min_words)):
                     part = found[a : b - n + 1]
                     nodes.append(node(part))
                     sizes.append(len(np.unique(part)))
@@ -126,16 +140,6 @@ def with_texts(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(describe, "node long, size long, text string")
 
 
-def least_of(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of each ``width`` neighbours."""
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        values = np.minimum(values[:-step], values[step:])
-        reach += step
-    return values
-
-
 def anchored(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The anchors of all sequences of RUN_WORDS words, and where the sequences of each begin."""
     if len(words) < RUN_WORDS:
@@ -204,16 +208,21 @@ def shared_runs(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(
-    docs: DataFrame, n: int = 5, percent: int = 80, recall: float = 0.999, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, n: int = 5, percent: int = 80, recall: float = 0.999, min_words: int = 10,
+    doc_id: str = "doc_id", text: str = "text",
 ) -> DataFrame:
     """Long runs of words and paragraphs that other documents repeat.
 
+    ``recall`` is the probability that bands bring two paragraphs at the threshold together.
+
     Returns doc_id, start and end (words of the text, from 0), cluster, and
     removed: whether an earlier passage of the cluster stays instead. A paragraph
     within a run has a row of its own, so places may overlap.
     """
+    if min_words < n:
+        raise ValueError(f"paragraphs need at least {n} words to hold an n-gram")
     docs = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
-    found = stored(described(docs, n, n_bands(percent, recall)))
+    found = stored(described(docs, n, n_bands(percent, recall), min_words))
 
     # clusters of paragraphs that have a band in common though their n-grams differ
     keys = found.select(F.explode("keys").alias("key"), "node")
@@ -225,7 +234,7 @@ def repeated_passages(
     holders = found.join(clusters, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     holders = stored(holders.select("doc_id").distinct())
     holders = F.broadcast(holders) if holders.count() <= MAX_BROADCAST_IDS else holders
-    full = with_texts(docs.join(holders, "doc_id", "left_semi"), n).join(clusters, "node")
+    full = with_texts(docs.join(holders, "doc_id", "left_semi"), n, min_words).join(clusters, "node")
     full = stored(full.dropDuplicates(["node"]))
 
     # the overlaps within each cluster
