@@ -88,11 +88,13 @@ def edited_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     The next document is the one with the next lower doc_id; the last is followed by the first.
     Returns doc_id, n_chars, edited_sha256, both fingerprints, and the likeness of
     the text's fingerprint to the edited text's and to the next document's. Rows
-    without doc_id are ignored; of rows that share one, the text that sorts last counts.
+    without doc_id are ignored; of rows that share one, the longest text counts.
     """
     docs = docs.select(docs[doc_id].cast("long").alias("doc_id"), F.coalesce(docs[text], F.lit("")).alias("text"))
-    docs = docs.where("doc_id is not null").groupBy("doc_id").agg(F.max("text").alias("text"))
-    chain = stored(next_keys(docs, "doc_id").join(docs.select("doc_id", F.length("text").alias("n_chars")), "doc_id"))
+    docs = docs.where("doc_id is not null")
+    sizes = docs.groupBy("doc_id").agg(F.max(F.length("text")).alias("n_chars"))
+    chain = stored(next_keys(docs, "doc_id").join(sizes, "doc_id"))
+    docs = docs.groupBy("doc_id").agg(F.max(F.struct(F.length("text"), "text"))["text"].alias("text"))
 
     half = F.floor(F.col("n_chars") / 2).cast("int")
     lent = docs.withColumnRenamed("doc_id", "next").join(chain, "next")
