@@ -37,6 +37,8 @@ ANCHOR_WORDS = 20
 CUT_REACH = 200  # lines of up to twice as many words stay whole
 BAND_ROWS = 3  # a single common phrase seldom brings paragraphs together
 MAX_BROADCAST_IDS = 500_000
+SMALL_CLUSTER = 64  # paragraphs
+TASK_PARAGRAPHS = 4096
 
 
 def n_bands(percent: int, recall: float) -> int:
@@ -85,16 +87,18 @@ def node(part: np.ndarray) -> np.uint64:
 
 
 def described(docs: DataFrame, n: int, bands: int, min_words: int) -> DataFrame:
-    """Every paragraph with its place, its node and its band keys."""
+    """Each document's paragraphs, with their places, nodes and band keys, and the anchors of its long runs."""
     seeds = mixed(np.arange(1, bands * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def describe(batches):
         for batch in batches:
-            ids, first, last, nodes, keys = [], [], [], [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            first, last, nodes, keys, anchors, counts = [], [], [], [], [], []
+            for text in batch["text"]:
                 data = (text.as_py() or "").encode()
                 words, opens, _ = word_hashes(data)
                 starts, ends = paragraphs(data, words, opens, min_words)
+                anchors.append(np.unique(anchored(words)[0]))
+                counts.append(len(starts))
                 if not len(starts):
                     continue
                 sizes = ends - starts - n + 1
@@ -105,18 +109,19 @@ def described(docs: DataFrame, n: int, bands: int, min_words: int) -> DataFrame:
                 key = np.arange(bands, dtype=np.uint64)[:, None]
                 for r in range(BAND_ROWS):
                     key = mixed(key + band[:, r])
-                ids += [doc_id] * len(starts)
                 first.append(starts)
                 last.append(ends)
                 nodes.append(np.add.reduceat(mixed(flat), begins))
-                keys.append(key.T)
-            if ids:
-                flat_keys = pa.array(np.concatenate(keys).reshape(-1).view(np.int64))
-                lists = pa.ListArray.from_arrays(np.arange(0, len(flat_keys) + 1, bands, dtype=np.int32), flat_keys)
-                columns = [pa.array(np.concatenate(c).astype(t).view(np.int64)) for c, t in ((first, np.int64), (last, np.int64), (nodes, np.uint64))]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *columns, lists], ["doc_id", "start", "end", "node", "keys"])
+                keys.append(key.T.reshape(-1))
+            whole = lambda arrays: pa.array(np.concatenate([np.empty(0, np.uint64), *(x.view(np.uint64) for x in arrays)]).view(np.int64))
+            by_text = lambda values, sizes: pa.ListArray.from_arrays(np.cumsum(np.r_[0, sizes]).astype(np.int32), values)
+            of_paragraph = by_text(whole(keys), np.full(sum(counts), bands, np.int64))
+            columns = [by_text(v, counts) for v in (whole(first), whole(last), whole(nodes), of_paragraph)]
+            columns.append(by_text(whole(anchors), list(map(len, anchors))))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "start", "end", "node", "keys", "anchors"])
 
-    return docs.mapInArrow(describe, "doc_id long, start long, end long, node long, keys array<long>")
+    lists = "start array<long>, end array<long>, node array<long>, keys array<array<long>>, anchors array<long>"
+    return docs.mapInArrow(describe, f"doc_id long, {lists}")
 
 
 def with_texts(docs: DataFrame, n: int, min_words: int) -> DataFrame:
@@ -149,19 +154,6 @@ def anchored(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return anchors[starts], starts
 
 
-def anchors_of(docs: DataFrame) -> DataFrame:
-    """The anchors of every document."""
-
-    def describe(batches):
-        for batch in batches:
-            found = [anchored(word_hashes((text.as_py() or "").encode())[0])[0] for text in batch["text"]]
-            ids = np.repeat(np.arange(len(found)), list(map(len, found)))
-            anchors = pa.array(np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(ids)), anchors], ["doc_id", "anchor"])
-
-    return docs.mapInArrow(describe, "doc_id long, anchor long")
-
-
 def sequences(docs: DataFrame) -> DataFrame:
     """Hashes of all sequences of RUN_WORDS words, a row for each anchor and place."""
 
@@ -187,11 +179,19 @@ def sequences(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, start long, anchor long, hashes array<long>")
 
 
-def shared_runs(docs: DataFrame) -> DataFrame:
+def only(docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """The documents whose doc_id ``holders`` lists; a short list is sent to them, else both are shuffled."""
+    holders = stored(holders.select("doc_id").distinct())
+    return docs.join(F.broadcast(holders) if holders.count() <= MAX_BROADCAST_IDS else holders, "doc_id", "left_semi")
+
+
+def shared_runs(docs: DataFrame, found: DataFrame) -> DataFrame:
     """All runs of RUN_WORDS words or more that several documents hold, as :func:`repeated_passages` gives them."""
+    anchors = found.select("doc_id", F.explode("anchors").alias("anchor"))
     spread = F.min("doc_id").alias("a"), F.max("doc_id").alias("b")
-    common = stored(anchors_of(docs).groupBy("anchor").agg(*spread).where("a <> b").select("anchor"))
-    held = sequences(docs).join(common, "anchor", "left_semi")
+    common = stored(anchors.groupBy("anchor").agg(*spread).where("a <> b").select("anchor"))
+    holders = anchors.join(common, "anchor", "left_semi")
+    held = sequences(only(docs, holders)).join(common, "anchor", "left_semi")
     held = stored(held.select("doc_id", "start", F.posexplode("hashes").alias("i", "hash")).select("doc_id", (F.col("start") + F.col("i")).alias("at"), "hash"))
 
     # neighbouring sequences that the same document holds first are one cluster
@@ -207,6 +207,38 @@ def shared_runs(docs: DataFrame) -> DataFrame:
     return runs.select("doc_id", "start", "end", "cluster", (F.col("doc_id") != F.col("keeper")).alias("removed"))
 
 
+def links_in_small_clusters(small: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all paragraphs that are alike enough, in clusters of up to SMALL_CLUSTER.
+
+    Most clusters are tiny, so a task takes many of them at a time. Pairs that
+    earlier links connect are not compared again.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("cluster")
+        clusters = table["cluster"].to_numpy()
+        edges = np.flatnonzero(np.r_[True, clusters[1:] != clusters[:-1], True])
+        found = []
+        for a, b in zip(edges[:-1], edges[1:]):
+            part = table.slice(a, b - a)
+            nodes = part["node"].to_pylist()
+            sets = [set(grams(word_hashes(text.encode())[0], n).tolist()) for text in part["text"].to_pylist()]
+            group = list(range(len(nodes)))
+            for i, left in enumerate(sets):
+                for j in range(i):
+                    if group[i] != group[j]:
+                        shared = len(left & sets[j])
+                        if 100 * shared >= percent * (len(left) + len(sets[j]) - shared):
+                            found.append((nodes[j], nodes[i]))
+                            group = [group[j] if g == group[i] else g for g in group]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    share = max(1, math.ceil(small.count() / TASK_PARAGRAPHS))
+    dealt = small.select("cluster", "node", "text", F.pmod(F.xxhash64("cluster"), F.lit(share)).alias("share"))
+    return dealt.groupBy("share").applyInArrow(compare, "a long, b long")
+
+
 def repeated_passages(
     docs: DataFrame, n: int = 5, percent: int = 80, recall: float = 0.999, min_words: int = 10,
     doc_id: str = "doc_id", text: str = "text",
@@ -225,16 +257,15 @@ def repeated_passages(
     found = stored(described(docs, n, n_bands(percent, recall), min_words))
 
     # clusters of paragraphs that have a band in common though their n-grams differ
-    keys = found.select(F.explode("keys").alias("key"), "node")
+    pieces = found.select("doc_id", F.explode(F.arrays_zip("start", "end", "node", "keys")).alias("piece")).select("doc_id", "piece.*")
+    keys = pieces.select(F.explode("keys").alias("key"), "node")
     heads = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a <> last")
     met = keys.join(heads.select("key", "a"), "key").select("a", F.col("node").alias("b"))
     clusters = stored(components(met).select("node", F.col("label").alias("cluster")))
 
     # one text of each of these paragraphs
-    holders = found.join(clusters, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    holders = stored(holders.select("doc_id").distinct())
-    holders = F.broadcast(holders) if holders.count() <= MAX_BROADCAST_IDS else holders
-    full = with_texts(docs.join(holders, "doc_id", "left_semi"), n, min_words).join(clusters, "node")
+    holders = pieces.join(clusters, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    full = with_texts(only(docs, holders), n, min_words).join(clusters, "node")
     full = stored(full.dropDuplicates(["node"]))
 
     # the overlaps within each cluster
@@ -242,14 +273,17 @@ def repeated_passages(
         part = grams(word_hashes(text.encode())[0], n)
         return int(node(part).view(np.int64)), np.unique(part)
 
-    rows = full.select(F.col("node").alias("row"), "cluster", "size", F.col("node").alias("doc_id"))
-    group = components(links_within_clusters(rows, full.select(F.col("node").alias("doc_id"), "text"), node_and_grams, percent))
+    many = stored(full.groupBy("cluster").count().where(F.col("count") > SMALL_CLUSTER).select("cluster"))
+    small, large = (full.join(many, "cluster", how) for how in ("left_anti", "left_semi"))
+    rows = large.select(F.col("node").alias("row"), "cluster", "size", F.col("node").alias("doc_id"))
+    links = links_within_clusters(rows, large.select(F.col("node").alias("doc_id"), "text"), node_and_grams, percent)
+    group = components(links.unionByName(links_in_small_clusters(small, n, percent)))
 
-    places = found.select("doc_id", "start", "end", "node").join(group, "node", "left")
+    places = pieces.select("doc_id", "start", "end", "node").join(group, "node", "left")
     places = places.select("doc_id", "start", "end", F.coalesce("label", "node").alias("cluster"))
     spread = places.groupBy("cluster").agg(
         F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.min(F.struct("doc_id", "start")).alias("kept")
     )
     repeats = places.join(spread.where("a <> b"), "cluster")
     removed = (F.col("doc_id") != F.col("kept.doc_id")) | (F.col("start") != F.col("kept.start"))
-    return repeats.select("doc_id", "start", "end", "cluster", removed.alias("removed")).unionByName(shared_runs(docs))
+    return repeats.select("doc_id", "start", "end", "cluster", removed.alias("removed")).unionByName(shared_runs(docs, found))
