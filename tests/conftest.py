@@ -6,8 +6,6 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from whalewatch.sources.schemas import RAW
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -53,8 +51,8 @@ def odd() -> str:
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for file in sorted(os.listdir(folder)):
+        con.execute(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{folder}/{file}')")
     return con
 
 

@@ -8,21 +8,11 @@ from pyspark.sql import functions as F
 
 from whalewatch.config import WINDOW_DAYS
 from whalewatch.functions.cleaning import seconds_between
-from whalewatch.operators.users import day_after, day_start
+from whalewatch.operators.users import day_after, day_start, in_window, window_end
 
 WINDOW_EVENT_COLUMNS = ("event_id", "user_id", "event_ts", "event_type", "instrument_id", "amount")
 
 
-def window_end(signup: F.Column, days: int) -> F.Column:
-    return signup + F.make_interval(days=F.lit(days))
-
-
-def in_window(ts: str, signup: str, start_days: int, end_days: int) -> F.Column:
-    """``ts`` lies in [signup + start_days, signup + end_days)."""
-    lo = F.col(signup) if start_days == 0 else window_end(F.col(signup), start_days)
-    return (F.col(ts) >= lo) & (F.col(ts) < window_end(F.col(signup), end_days))
-
-
 def time_bound(ts: str, start: str, end: str, days: int) -> F.Column:
     """A constant bound implied by the signup range, which reaches the scan."""
     return (F.col(ts) >= day_start(start)) & (
@@ -93,22 +83,8 @@ def _daily_aggs(t):
 
 def daily_transactions(window_events: DataFrame) -> DataFrame:
     """One row per user and active calendar day of the window."""
-    t = F.col("event_type")
-    daily = window_events.groupBy("user_id", F.to_date("event_ts").alias("date")).agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_if(t == "trade_open").alias("n_trades"),
-        F.count_if(t == "login").alias("n_logins"),
-        F.coalesce(F.sum(F.when(t == "deposit", F.col("amount"))), F.lit(0.0)).alias("amount"),
-        F.coalesce(F.sum(F.when(t == "trade_open", F.col("amount"))), F.lit(0.0)).alias("stake"),
-        F.bool_or(t == "deposit").alias("deposited"),
-        F.bool_or(t == "trade_open").alias("traded"),
-    )
-    return daily.select(
-        F.concat_ws("_", F.col("user_id").cast("string"), F.date_format("date", "yyyy-MM-dd"))
-        .alias("transaction_id"),
-        "user_id", "date", "n_events", "n_trades", "n_logins", "amount", "stake",
-        "deposited", "traded",
-    )
+    daily = window_events.groupBy("user_id", F.to_date("event_ts").alias("date")).agg(*_daily_aggs(F.col("event_type")))
+    return daily.select(_transaction_id(), *DAILY_COLUMNS[1:])
 
 
 def late_window_events(users: DataFrame, window_events: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:

@@ -31,6 +31,12 @@ def attach_labels(features: DataFrame, labels: DataFrame, key: str = "user_id")
     return features.join(labels.select(key, *LABEL_COLUMNS), key, "inner")
 
 
+def as_labels(flags: DataFrame, key: str = "user_id") -> DataFrame:
+    """Any 0/1 ``label`` by user in the layout of the label file, so that the same jobs can learn it."""
+    return flags.select(key, F.col("label").cast("double").alias("reg_label"), F.col("label").alias("binaryclass_label"),
+                        F.col("label").alias("multiclass_label"), F.lit(None).cast("timestamp_ntz").alias("time"))
+
+
 def select_target(labelled: DataFrame, problem_type: str, truncate_label: bool = False,
                   key: str = "user_id") -> DataFrame:
     """Keep one label as ``label`` (null as 0) and drop the others and the label time."""
@@ -246,6 +252,10 @@ def oob_score(train: DataFrame, feature_columns: list[str], problem_type: str, n
 
     def one(b: int) -> DataFrame:
         weighted = base.withColumn("_w", bootstrap_weight(key, seed, b))
+        if problem_type != REGRESSION:
+            classes = [r[0] for r in weighted.where(F.col("_w") > 0).select("label").distinct().limit(2).collect()]
+            if len(classes) == 1:  # a tree grown on one class always votes for it
+                return weighted.where(F.col("_w") == 0).select(key, "label", F.lit(classes[0]).alias("vote"), F.lit(b).alias("tree"))
         model = fit_forest(weighted.where(F.col("_w") > 0), feature_columns, problem_type, 1, max_depth,
                            seed + b, weight_col="_w", bootstrap=False)
         out = weighted.where(F.col("_w") == 0)

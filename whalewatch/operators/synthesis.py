@@ -276,21 +276,10 @@ def _agg_expr(f: Feature) -> Column:
     return AGGREGATIONS[f.primitive].fn(x)
 
 
-def _empty_default(f: Feature) -> Column | None:
-    agg = AGGREGATIONS[f.primitive]
-    return None if agg.empty is None else F.lit(agg.empty)
-
-
-def _with_defaults(df: DataFrame, feats: list[Feature], cast: str | None) -> DataFrame:
-    """Empty-group defaults (0 for sums and counts) in one projection."""
-    fill = {}
-    for f in feats:
-        d = _empty_default(f)
-        if d is not None:
-            fill[f.safe or safe_name(f.name)] = d if cast is None else d.cast(cast)
-    if not fill:
-        return df
-    return df.select(*[F.coalesce(F.col(c), fill[c]).alias(c) if c in fill else F.col(c) for c in df.columns])
+def _with_defaults(df: DataFrame, feats: list[Feature]) -> DataFrame:
+    """Empty-group defaults: 0 for sums and counts."""
+    zero = [f.safe or safe_name(f.name) for f in feats if AGGREGATIONS[f.primitive].empty is not None]
+    return df.fillna(0, zero) if zero else df
 
 
 def compute(es: EntitySet, features: list[Feature]) -> DataFrame:
@@ -314,7 +303,7 @@ def compute(es: EntitySet, features: list[Feature]) -> DataFrame:
     if child_aggs or partials:
         g = c.df.groupBy(F.col(es.child_key).alias(tk)).agg(*child_aggs, *partials)
         frame = frame.join(g, tk, "left")
-        frame = _with_defaults(frame, child_feats, cast=None)
+        frame = _with_defaults(frame, child_feats)
 
     # parent level: own columns, transforms, aggregates of the target and of the child
     direct = [f for f in need if f.kind == "direct"]
@@ -332,7 +321,7 @@ def compute(es: EntitySet, features: list[Feature]) -> DataFrame:
                 *[_from_partials(f, tags[f]).alias(f.safe or safe_name(f.name)) for f in over_child],
             )
             parent = parent.join(level, p.index, "left")
-            parent = _with_defaults(parent, over_target + over_child, cast="double")
+            parent = _with_defaults(parent, over_target + over_child)
         renamed = parent.select(
             F.col(p.index).alias(pk),
             *[F.col(f.base.safe or safe_name(f.base.name)).alias(f.safe) for f in direct],
@@ -344,7 +333,7 @@ def compute(es: EntitySet, features: list[Feature]) -> DataFrame:
         if f.kind in ("identity", "transform"):
             out.append(_value_expr(f).alias(f.safe))
         elif f.kind in ("aggregation", "direct"):
-            out.append(F.col(f.safe))
+            out.append(f.safe)
         else:
             raise ValueError(f"compute takes unencoded features; got {f.name}")
     return frame.select(*out)
@@ -389,22 +378,44 @@ def encoded_features(categorical: list[Feature], vocab: dict[str, list[str]]) ->
     return out
 
 
-def encode_expr(f: Feature, vocab: dict[str, list[str]]) -> Column:
-    x = F.col(f.base.safe).cast("string")
+# The model matrix has hundreds of columns. Its expressions are SQL text, since a
+# frame takes a list of those in one call, and building columns one by one takes seconds.
+
+def _quoted(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def encode_sql(f: Feature, vocab: dict[str, list[str]]) -> str:
+    """1 where the base has the feature's value, or for 'unknown' none of the vocabulary."""
+    x = f"CAST(`{f.base.safe}` AS STRING)"
     if f.value is not None:
-        return F.coalesce(x == F.lit(f.value), F.lit(False)).cast("int")
-    known = vocab.get(f.base.safe, [])
-    return (x.isNull() | ~x.isin(*known)).cast("int") if known else F.lit(1)
+        return f"CAST({x} <=> {_quoted(f.value)} AS INT)"
+    known = ", ".join(map(_quoted, vocab.get(f.base.safe, [])))
+    return f"CAST({x} IS NULL OR {x} NOT IN ({known}) AS INT)" if known else "1"
 
 
-def fill_expr(col: str, dtype: T.DataType) -> Column:
+def fill_sql(col: str, dtype: T.DataType) -> str:
     """Missing numbers become 0 (NaN included); booleans become 0 or 1."""
-    c = F.col(col)
     if isinstance(dtype, T.BooleanType):
-        return F.coalesce(c.cast("int"), F.lit(0))
+        return f"coalesce(CAST(`{col}` AS INT), 0)"
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c)
-    return F.coalesce(c, F.lit(0))
+        return f"coalesce(nanvl(`{col}`, 0D), 0D)"
+    return f"coalesce(`{col}`, 0)"
+
+
+def encode_expr(f: Feature, vocab: dict[str, list[str]]) -> Column:
+    return F.expr(encode_sql(f, vocab))
+
+
+def fill_expr(col: str, dtype: T.DataType) -> Column:
+    return F.expr(fill_sql(col, dtype))
+
+
+def _matrix(raw: DataFrame, key: str, fs: "FeatureSet") -> DataFrame:
+    """The key and every feature, encoded and filled."""
+    types = {f.name: f.dataType for f in raw.schema.fields}
+    cols = [encode_sql(f, fs.vocab) if f.kind == "encoded" else fill_sql(f.safe, types[f.safe]) for f in fs.features]
+    return raw.selectExpr(f"`{key}`", *(f"{c} AS `{f.safe}`" for c, f in zip(cols, fs.features)))
 
 
 @dataclass
@@ -463,15 +474,7 @@ def model_matrix(es: EntitySet, fs: FeatureSet) -> DataFrame:
         b = f.base if f.kind == "encoded" else f
         if b not in bases:
             bases.append(b)
-    raw = compute(es, bases)
-    types = dict((fld.name, fld.dataType) for fld in raw.schema.fields)
-    cols = [F.col(es.target.index)]
-    for f in fs.features:
-        if f.kind == "encoded":
-            cols.append(encode_expr(f, fs.vocab).alias(f.safe))
-        else:
-            cols.append(fill_expr(f.safe, types[f.safe]).alias(f.safe))
-    return raw.select(*cols)
+    return _matrix(compute(es, bases), es.target.index, fs)
 
 
 def feature_synthesis(es: EntitySet, max_depth: int = 2, top_n: int = TOP_N) -> tuple[DataFrame, FeatureSet]:
@@ -493,13 +496,5 @@ def feature_synthesis(es: EntitySet, max_depth: int = 2, top_n: int = TOP_N) ->
             model_feats += encoded_features([f], vocab)
         else:
             model_feats.append(f)
-    model_feats = _with_encoded_safe(model_feats)
-    fs = FeatureSet(model_feats, vocab)
-    types = dict((fld.name, fld.dataType) for fld in raw.schema.fields)
-    cols = [F.col(es.target.index)]
-    for f in model_feats:
-        if f.kind == "encoded":
-            cols.append(encode_expr(f, vocab).alias(f.safe))
-        else:
-            cols.append(fill_expr(f.safe, types[f.safe]).alias(f.safe))
-    return raw.select(*cols), fs
+    fs = FeatureSet(_with_encoded_safe(model_feats), vocab)
+    return _matrix(raw, es.target.index, fs), fs

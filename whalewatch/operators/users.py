@@ -25,6 +25,16 @@ def signup_between(col: str, start: str, end: str):
     return (F.col(col) >= day_start(start)) & (F.col(col) < day_after(end))
 
 
+def window_end(signup: F.Column, days: int) -> F.Column:
+    return signup + F.make_interval(days=F.lit(days))
+
+
+def in_window(ts: str, signup: str, start_days: int, end_days: int) -> F.Column:
+    """``ts`` lies in [signup + start_days, signup + end_days)."""
+    lo = F.col(signup) if start_days == 0 else window_end(F.col(signup), start_days)
+    return (F.col(ts) >= lo) & (F.col(ts) < window_end(F.col(signup), end_days))
+
+
 def cohort_id(ts) -> "F.Column":
     """The cohort of a time: the Monday of its week as 'yyyy-MM-dd'."""
     return F.date_format(week_start(ts), "yyyy-MM-dd")
@@ -95,24 +105,16 @@ def time_to_event_from_daily(users: DataFrame, daily_firsts: DataFrame) -> DataF
 def first_deposits(payments: DataFrame) -> DataFrame:
     """Each user's first completed deposit: (user_id, initial_deposit, first_deposit_ts).
 
-    A payment counts when its kind is deposit and any of its rows reached
-    'completed', even if later reversed. The first is the earliest created,
-    ties by payment id. A payment is a user's own rows of a payment id, so
-    an id that two users' rows share never moves a deposit between them.
+    Each row of a deposit that reached 'completed' counts with its own values,
+    even if the payment was later reversed, so a payment id that rows share
+    never moves a deposit between users. The first is the earliest created, ties
+    by payment id, then by amount with unknown ones last.
     """
-    counted = (
-        payments.where(lower_trim("kind") == "deposit")
-        .groupBy("payment_id", "user_id")
-        .agg(
-            F.max((lower_trim("status") == "completed").cast("int")).alias("_completed"),
-            F.min("created_ts").alias("created_ts"),
-            F.max(nan_to_null("amount_eur")).alias("amount_eur"),
-        )
-        .where("_completed = 1")
-    )
-    return counted.groupBy("user_id").agg(
-        F.min_by(F.col("amount_eur"), F.struct("created_ts", "payment_id")).alias("initial_deposit"),
-        F.min("created_ts").alias("first_deposit_ts"),
+    completed = payments.where((lower_trim("kind") == "deposit") & (lower_trim("status") == "completed"))
+    rows = completed.select("user_id", "created_ts", "payment_id", nan_to_null("amount_eur").alias("amount_eur"))
+    order = F.struct("created_ts", "payment_id", F.col("amount_eur").isNull(), "amount_eur")
+    return rows.groupBy("user_id").agg(
+        F.min_by("amount_eur", order).alias("initial_deposit"), F.min("created_ts").alias("first_deposit_ts")
     )
 
 
@@ -133,6 +135,14 @@ def initial_deposit(users: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def deposits_again(users: DataFrame, payments: DataFrame, from_days: int, to_days: int) -> DataFrame:
+    """Whether each user started a deposit in [signup + from_days, signup + to_days) that was completed: user_id, label."""
+    paid = payments.where((lower_trim("kind") == "deposit") & (lower_trim("status") == "completed"))
+    paid = paid.join(users.select("user_id", "signup_ts"), "user_id").where(in_window("created_ts", "signup_ts", from_days, to_days))
+    later = paid.select("user_id").distinct().withColumn("label", F.lit(1))
+    return users.select("user_id").join(later, "user_id", "left").fillna(0, ["label"])
+
+
 USER_ENTITY_COLUMNS = (
     "user_id", "cohort_id", "signup_ts", "platform", "country", "segment",
     "birth_year", "initial_deposit", *[n for n, _ in TIME_TO_EVENTS],
@@ -140,28 +150,35 @@ USER_ENTITY_COLUMNS = (
 )
 
 
-def merge_user_features(
-    users: DataFrame,
-    accounts_clean: DataFrame,
-    deposits: DataFrame,
-    times: DataFrame,
-    cohorts: DataFrame,
-) -> DataFrame:
-    """One row per user joining details, deposit, time-to-event and cohort.
+def user_details(users: DataFrame, accounts_clean: DataFrame, deposits: DataFrame, times: DataFrame) -> DataFrame:
+    """Each user's account details, first deposit and time-to-event, whatever their cohort.
 
-    Every join is a left join on a key that is unique on the right, so no
-    row multiplies or drops. The cohorts table has one row per week of the
-    range, so it is broadcast: its size follows the date range, not the data.
+    All joins are left joins on keys that are unique on the right.
     """
     details = accounts_clean.select("user_id", "platform", "country", "segment", "birth_year")
-    cohort_cols = cohorts.select("cohort_id", "raw_mean", "raw_std", "z_mean", "z_std")
-    merged = (
+    return (
         users.select("user_id", "cohort_id", "signup_ts")
         .join(details, "user_id", "left")
         .join(deposits.select("user_id", "initial_deposit"), "user_id", "left")
         .join(times, "user_id", "left")
-        .join(F.broadcast(cohort_cols), "cohort_id", "left")
     )
-    return merged.withColumn(
-        "initial_deposit", F.coalesce(F.col("initial_deposit"), F.lit(0.0))
-    ).select(*USER_ENTITY_COLUMNS)
+
+
+def with_cohort_features(details: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Users with their cohort's index features.
+
+    The cohorts table has one row per week of the range, so it is broadcast:
+    its size follows the date range, not the data.
+    """
+    cohort_cols = cohorts.select("cohort_id", "raw_mean", "raw_std", "z_mean", "z_std")
+    return details.join(F.broadcast(cohort_cols), "cohort_id", "left").select(*USER_ENTITY_COLUMNS)
+
+
+def merge_user_features(
+    users: DataFrame, accounts_clean: DataFrame, deposits: DataFrame, times: DataFrame, cohorts: DataFrame
+) -> DataFrame:
+    """One row per user joining details, deposit, time-to-event and cohort; no row multiplies or drops.
+
+    A first deposit of unknown amount stays null.
+    """
+    return with_cohort_features(user_details(users, accounts_clean, deposits, times), cohorts)

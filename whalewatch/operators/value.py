@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 
 from whalewatch.config import HIGH_VALUE, HORIZON_DAYS, MEDIUM_VALUE, WINDOW_DAYS
 from whalewatch.functions.cleaning import nan_to_null
-from whalewatch.operators.behaviour import in_window, window_end
+from whalewatch.operators.behaviour import in_window, time_bound, window_end
 
 
 def customer_value(
     users: DataFrame, trades: DataFrame,
     interval_days: int = WINDOW_DAYS, horizon_days: int = HORIZON_DAYS,
+    start: str | None = None, end: str | None = None,
 ) -> DataFrame:
-    """Commission on each user's trades opened in [signup + interval, signup + horizon)."""
+    """Commission on each user's trades opened in [signup + interval, signup + horizon).
+
+    When all ``users`` signed up in [start, end], giving that range keeps other trades out of the scan.
+    """
+    if start is not None and end is not None:
+        trades = trades.where(time_bound("opened_ts", start, end, horizon_days))
     t = trades.select(
         "trade_id", "user_id", "opened_ts", nan_to_null("commission_eur").alias("commission_eur")
     ).dropDuplicates(["trade_id"])

@@ -3,26 +3,34 @@
 For each scoring month S, train on users who signed up in
 [S - 18 months, S - 6 months) and score the users who signed up in S with
 that month's own model and features. Month arithmetic steps from month
-starts (never from month ends). Each finished month is committed with a
-small record written after its rows, so a restarted run skips finished
-months and never shows the rows of a month that stopped midway.
+starts (never from month ends).
+
+Ranges of neighbouring months overlap, so the raw tables are read once for all
+users of the run, and months, which don't depend on each other, run side by side.
+Each finished month is committed with a small record written after its rows, so
+a restarted run skips finished months and never shows the rows of a month that
+stopped midway.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from whalewatch.config import BINARY, COHORT_CAP, SEED
 from whalewatch.plans import scoring, training
+from whalewatch.plans.features import UserHistory, user_history
+from whalewatch.session import cut_lineage
 from whalewatch.sources.catalog import Sources
 from whalewatch.sources.schemas import PREDICTION_COLUMNS
 
+MONTHS_AT_ONCE = 8
 TRAIN_MONTHS_BACK = 18
 GAP_MONTHS = 6
 
@@ -80,11 +88,10 @@ class Backtest:
     """A backtest run rooted in a folder: per-month artifacts, rows and commits."""
 
     def __init__(self, src: Sources, root: str, problem_type: str = BINARY, report_date=None,
-                 seed: int = SEED, cap: int | None = COHORT_CAP, labels_for=None):
+                 seed: int = SEED, cap: int | None = COHORT_CAP):
         self.src, self.spark = src, src.spark
         self.root = root.rstrip("/")
         self.problem_type, self.report_date, self.seed, self.cap = problem_type, report_date, seed, cap
-        self.labels_for = labels_for or (lambda start, end: training.range_labels(src, start, end))
 
     def committed(self) -> dict[str, str]:
         """Finished months and the attempt folder holding their rows."""
@@ -94,18 +101,19 @@ class Backtest:
             return {}
         return {r["window_start"]: r["attempt"] for r in rows}
 
-    def run_month(self, w: dict) -> None:
+    def run_month(self, w: dict, history: UserHistory | None = None, labels: DataFrame | None = None) -> None:
+        """Train, score and commit one month; ``history`` and ``labels`` may cover more users than the month needs."""
         s = w["window_start"].isoformat()
         attempt = f"{self.root}/months/{s}/attempt-{uuid.uuid4().hex[:12]}"
-        t_from, t_till = w["train_from"].isoformat(), w["train_till"].isoformat()
-        labels = self.labels_for(t_from, t_till)
         try:
-            training.training_job(self.src, t_from, t_till, self.problem_type, labels=labels, cap=self.cap,
-                                  seed=self.seed, artifacts=f"{attempt}/artifacts")
+            trained = training.training_job(
+                self.src, w["train_from"].isoformat(), w["train_till"].isoformat(), self.problem_type, labels=labels,
+                cap=self.cap, seed=self.seed, artifacts=f"{attempt}/artifacts", history=history)
         except ValueError as e:
             raise RuntimeError(f"training for scoring month {s} failed: {e}") from e
-        rows = scoring.scoring_job(self.src, w["score_from"].isoformat(), w["score_till"].isoformat(),
-                                   f"{attempt}/artifacts", self.report_date)
+        scores = scoring.score_users(self.src, w["score_from"].isoformat(), w["score_till"].isoformat(), trained.model,
+                                     trained.feature_set, history=history)
+        rows = scoring.records_for(scores, self.problem_type, self.report_date)
         rows.select(F.lit(w["window_start"]).alias("window_start"), *PREDICTION_COLUMNS) \
             .write.mode("errorifexists").parquet(f"{attempt}/rows")
         record = self.spark.createDataFrame([(s, attempt)], "window_start string, attempt string")
@@ -115,9 +123,13 @@ class Backtest:
         """Run every month of [first, last] not yet committed; return all their rows."""
         months = month_ranges(first, last)
         done = self.committed()
-        for w in months:
-            if w["window_start"].isoformat() not in done:
-                self.run_month(w)
+        missing = [w for w in months if w["window_start"].isoformat() not in done]
+        if missing:
+            span = missing[0]["train_from"].isoformat(), missing[-1]["score_till"].isoformat()
+            history = user_history(self.src, *span)
+            labels = cut_lineage(training.range_labels(self.src, *span))
+            with ThreadPoolExecutor(max_workers=MONTHS_AT_ONCE) as pool:
+                list(pool.map(lambda w: self.run_month(w, history, labels), missing))
         return self.rows([w["window_start"].isoformat() for w in months])
 
     def rows(self, months: list[str]) -> DataFrame:
@@ -135,16 +147,25 @@ def rolling_backtest(src: Sources, root: str, first: str, last: str, report_date
     return Backtest(src, root, problem_type, report_date, seed).run(first, last)
 
 
-def monthly_auc(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per scoring month: scored users, positives and the AUC of prob against the label."""
-    from whalewatch.operators.evaluation import roc_auc_of
+def monthly_auc(rows: DataFrame, labels: DataFrame, buckets: int = 1000) -> DataFrame:
+    """Per scoring month: scored users, positives and the AUC of prob against the label.
 
-    joined = rows.join(labels.select("user_id", F.col("binaryclass_label").alias("label")), "user_id", "inner")
-    months = [r[0] for r in joined.select("window_start").distinct().orderBy("window_start").collect()]
-    out = []
-    for m in months:
-        part = joined.where(F.col("window_start") == F.lit(m))
-        c = part.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("p")).first()
-        auc = roc_auc_of(part.select("user_id", "label", F.col("prob").alias("score"))).first()["auc"]
-        out.append((m, int(c["n"]), int(c["p"]), auc))
-    return rows.sparkSession.createDataFrame(out, "window_start date, n_scored bigint, n_positive bigint, auc double")
+    The AUC is the share of pairs of a positive and a negative user that the
+    scores put in order; ties count half. Users are counted by score first.
+    Negatives below a score are those of lower score buckets, a small table,
+    plus those before it in its own bucket, so no task holds a whole month.
+    """
+    labelled = rows.join(labels.select("user_id", F.col("binaryclass_label").alias("label")), "user_id", "inner")
+    counts = labelled.groupBy("window_start", "prob").agg(
+        F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") != 1).alias("n"))
+    counts = counts.withColumn("bucket", F.floor(F.col("prob") * buckets))
+    lower = Window.partitionBy("window_start").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.groupBy("window_start", "bucket").agg(F.sum("n").alias("in_bucket")).select(
+        "window_start", "bucket", F.coalesce(F.sum("in_bucket").over(lower), F.lit(0)).alias("offset"))
+    inside = Window.partitionBy("window_start", "bucket").orderBy("prob").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("offset") + F.coalesce(F.sum("n").over(inside), F.lit(0)) + F.col("n") / 2
+    ordered = counts.join(offsets, ["window_start", "bucket"]).withColumn("ordered", F.col("p") * below)
+    total = ordered.groupBy("window_start").agg(
+        (F.sum("p") + F.sum("n")).alias("n_scored"), F.sum("p").alias("n_positive"), F.sum("ordered").alias("ordered"))
+    pairs = F.col("n_positive") * (F.col("n_scored") - F.col("n_positive"))
+    return total.select("window_start", "n_scored", "n_positive", F.try_divide("ordered", pairs.cast("double")).alias("auc"))

@@ -100,3 +100,53 @@ def entities_for_users(
     if trades is not None and instruments is not None:
         trading = keep(behaviour.first_three_weeks_trades(kept, trades, instruments, window_days))
     return RangeEntities(merged, coh, wev, daily, moments, trading)
+
+
+@dataclass
+class UserHistory:
+    """What the users who signed up in a span did in their windows, built once for many ranges within it.
+
+    Only what depends on the user alone is here; cohorts, the cap and the index
+    scaling follow from each range, see :meth:`entities`.
+    """
+
+    start: str
+    end: str
+    details: DataFrame
+    daily: DataFrame   # with signup_ts
+    trading: DataFrame
+    quotes: DataFrame
+
+    def entities(self, start: str, end: str, cap: int | None, seed: int = SEED,
+                 moments: cohorts.Moments | None = None) -> RangeEntities:
+        """The same entities as :func:`build_entities` makes for the range."""
+        if start < self.start or end > self.end:
+            raise ValueError(f"{start} to {end} is outside the span {self.start} to {self.end}")
+        if moments is None:
+            moments = cohorts.fit_moments(self.quotes, start, end)
+        coh = cut_lineage(cohorts.cohorts_entity(self.details.sparkSession, self.quotes, start, end, moments))
+        kept = users.cohort_cap(self.details.where(users.signup_between("signup_ts", start, end)), cap, seed)
+        in_range = self.daily.where(users.signup_between("signup_ts", start, end))
+        return RangeEntities(users.with_cohort_features(kept, coh), coh, in_range,
+                             in_range.select(*behaviour.DAILY_COLUMNS), moments, self.trading)
+
+
+def user_history(src, start: str, end: str, window_days: int = WINDOW_DAYS) -> UserHistory:
+    """Read the raw tables once for all users who signed up in [start, end]."""
+    kept = cut_lineage(users.users_in_range(src.accounts, start, end))
+    events = behaviour.window_events_with_signup(kept, src.events_near(start, end, window_days), window_days)
+    daily = cut_lineage(behaviour.daily_with_first_times(events))
+    deposits = users.initial_deposit(kept, users.payments_in_window(kept, src.payments, window_days))
+    details = users.user_details(kept, src.accounts_clean, deposits, users.time_to_event_from_daily(kept, daily))
+    trading = behaviour.first_three_weeks_trades(kept, src.trades_near(start, end, window_days), src.instruments, window_days)
+    return UserHistory(start, end, cut_lineage(details), daily, cut_lineage(trading), src.quotes)
+
+
+def range_entities(src, start: str, end: str, cap: int | None, seed: int = SEED,
+                   moments: cohorts.Moments | None = None, history: UserHistory | None = None) -> RangeEntities:
+    """What models see of a range: deposits and trades of the window only. ``history`` spares reading the raw tables."""
+    if history is not None:
+        return history.entities(start, end, cap, seed, moments)
+    return build_entities(src.spark, src.accounts, src.accounts_clean, src.events_near(start, end), src.payments,
+                          src.quotes, start, end, cap, seed, moments, trades=src.trades_near(start, end),
+                          instruments=src.instruments, deposits_in_window=True)

@@ -23,7 +23,7 @@ from whalewatch.config import (
 from whalewatch.operators import modeling, users, value
 from whalewatch.operators.cohorts import Moments
 from whalewatch.operators.synthesis import FeatureSet, feature_synthesis
-from whalewatch.plans.features import RangeEntities, build_entities
+from whalewatch.plans.features import RangeEntities, UserHistory, range_entities
 from whalewatch.session import cut_lineage
 from whalewatch.sources.catalog import Sources
 
@@ -64,14 +64,14 @@ def range_labels(src: Sources, start: str, end: str, medium: float = MEDIUM_VALU
                  high: float = HIGH_VALUE, horizon: int = HORIZON_DAYS, interval: int = WINDOW_DAYS) -> DataFrame:
     """Labels from customer value: commission between window end and horizon."""
     u = users.users_in_range(src.accounts, start, end)
-    return value.value_labels(u, value.customer_value(u, src.raw.trades, interval, horizon),
-                              medium, high, horizon)
+    values = value.customer_value(u, src.raw.trades, interval, horizon, start, end)
+    return value.value_labels(u, values, medium, high, horizon)
 
 
 def prepare(
     src: Sources, start: str, end: str, problem_type: str = BINARY, labels: DataFrame | None = None,
     cap: int | None = COHORT_CAP, seed: int = SEED, test_share: float = TEST_SHARE,
-    truncate_label: bool = False,
+    truncate_label: bool = False, history: UserHistory | None = None,
 ) -> TrainingData:
     """Entities, features, labels and split of a training range.
 
@@ -80,8 +80,7 @@ def prepare(
     synthesis, and a lost executor does not send the job back to the scan.
     """
     check_problem_type(problem_type)
-    ents = build_entities(src.spark, src.accounts, src.accounts_clean, src.events_near(start, end), src.payments,
-                          src.quotes, start, end, cap, seed, trades=src.trades, instruments=src.instruments, deposits_in_window=True)
+    ents = range_entities(src, start, end, cap, seed, history=history)
     matrix, fs = feature_synthesis(ents.entity_set())
     if labels is None:
         labels = range_labels(src, start, end)
@@ -100,9 +99,10 @@ def training_job(
     src: Sources, start: str, end: str, problem_type: str = BINARY, labels: DataFrame | None = None,
     cap: int | None = COHORT_CAP, n_features: int = N_FEATURES, n_trees: int = N_TREES,
     max_depth: int = MAX_DEPTH, seed: int = SEED, artifacts: str | None = None,
+    history: UserHistory | None = None,
 ) -> TrainingResult:
     """Fit on every feature, keep the ``n_features`` most important, refit and save."""
-    data = prepare(src, start, end, problem_type, labels, cap, seed)
+    data = prepare(src, start, end, problem_type, labels, cap, seed, history=history)
     n_labelled = data.rows.limit(1).count()
     if n_labelled == 0:
         raise ValueError(f"no labelled user signed up in {start} to {end}")

@@ -7,8 +7,10 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whalewatch.operators import users, value
+from whalewatch.config import TIME_TO_EVENTS
+from whalewatch.operators import drift, users, value
 from whalewatch.plans import backtest as bt
+from whalewatch.plans.features import user_history
 from whalewatch.queries.inputs import Inputs
 from whalewatch.session import fresh_work_path
 
@@ -68,3 +70,15 @@ def backtest_monthly_auc(spark: SparkSession, folder: str) -> DataFrame:
     u = users.users_in_range(inp.accounts, first, last)
     labels = value.value_labels(u, value.customer_value(u, inp.raw.trades))
     return bt.monthly_auc(rows, labels)
+
+
+# What feature bins cover that depends on the user alone; the drift report adds the cohorts' index features.
+USER_FEATURES = ["birth_year", "initial_deposit", *[name for name, _ in TIME_TO_EVENTS]]
+
+
+def cohort_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's scored users have moved from the users that their model learns from, by feature and quartile bin."""
+    inp = Inputs(spark, folder)
+    windows = bt.month_ranges(FIRST, LAST)
+    history = user_history(inp, windows[0]["train_from"].isoformat(), windows[-1]["score_till"].isoformat())
+    return drift.drift_report(spark, history.details, inp.quotes, windows, USER_FEATURES)

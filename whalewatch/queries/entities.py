@@ -4,6 +4,7 @@ windows, daily rows, deposits, time-to-event and customer value."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from whalewatch.config import COHORT_CAP, EVENT_TYPES, HORIZON_DAYS, SEED, WINDOW_DAYS
 from whalewatch.operators import behaviour, cohorts, features, users, value
@@ -152,16 +153,14 @@ TIME_TO_EVENT_CTE = """time_to AS (
 )"""
 
 DEPOSITS_CTE = """counted_deposits AS (
-  SELECT payment_id, user_id, min(created_ts) AS created_ts,
-         max(CASE WHEN isnan(amount_eur) THEN NULL ELSE amount_eur END) AS amount_eur
+  SELECT payment_id, user_id, created_ts, CASE WHEN isnan(amount_eur) THEN NULL ELSE amount_eur END AS amount_eur
   FROM payments
-  WHERE nullif(lower(trim(kind)), '') = 'deposit'
-  GROUP BY payment_id, user_id
-  HAVING bool_or(lower(trim(status)) = 'completed')
+  WHERE lower(trim(kind)) = 'deposit' AND lower(trim(status)) = 'completed'
 ),
 first_deposit AS (
   SELECT user_id, amount_eur, created_ts FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_ts, payment_id) AS rn FROM counted_deposits
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_ts, payment_id, amount_eur NULLS LAST) AS rn
+    FROM counted_deposits
   ) d WHERE rn = 1
 ),
 deposits AS (
@@ -258,6 +257,23 @@ FROM ranked r JOIN per_payment p ON r.payment_id = p.payment_id
 WHERE r.rn = 1 AND NOT p.conflict"""
 
 
+def payments_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments whose rows conflict, each with the columns that disagree, as a table of its own."""
+    return _written(spark, ingest.payments_quarantine(Inputs(spark, folder).payments), "payments_quarantine")
+
+
+PAYMENTS_QUARANTINE_SQL = """WITH rows AS (SELECT DISTINCT * FROM payments),
+differing AS (
+  SELECT payment_id, count(*) AS n_rows, concat_ws(',',
+    CASE WHEN count(DISTINCT coalesce(CAST(user_id AS VARCHAR), 'null')) > 1 THEN 'user_id' END,
+    CASE WHEN count(DISTINCT coalesce(kind, 'null')) > 1 THEN 'kind' END,
+    CASE WHEN count(DISTINCT coalesce(CAST(amount AS VARCHAR), 'null')) > 1 THEN 'amount' END,
+    CASE WHEN count(DISTINCT coalesce(CAST(created_ts AS VARCHAR), 'null')) > 1 THEN 'created_ts' END) AS reason
+  FROM rows GROUP BY payment_id
+)
+SELECT payment_id, reason, n_rows FROM differing WHERE reason <> ''"""
+
+
 def trades_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and clean trades, write them and their quarantine."""
     clean, quarantine = Inputs(spark, folder).trades_ingested
@@ -416,7 +432,7 @@ def merge_user_features(spark: SparkSession, folder: str) -> DataFrame:
 
 MERGED_USERS_CTE = """merged AS (
   SELECT u.user_id, u.cohort_id, u.signup_ts, a.platform, a.country, a.segment, a.birth_year,
-         coalesce(d.initial_deposit, 0.0) AS initial_deposit,
+         d.initial_deposit,
          t.secs_to_kyc, t.secs_to_deposit, t.secs_to_trade, t.secs_to_nudge_click,
          c.raw_mean, c.raw_std, c.z_mean, c.z_std
   FROM users u
@@ -683,3 +699,49 @@ def sql_extract(spark: SparkSession, folder: str) -> DataFrame:
     from whalewatch.sources.extract import sql_extract as run
 
     return run(spark, folder, EXTRACT_EXAMPLE_SQL)
+
+
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of each scored user on the score's report date."""
+    from whalewatch.operators import history
+
+    inp = Inputs(spark, folder)
+    signups = inp.accounts.groupBy("user_id").agg(F.min("signup_ts").alias("signup_ts"))
+    return history.point_in_time_features(inp.published_scores, signups, inp.events, inp.trades, inp.payments)
+
+
+POINT_IN_TIME_FEATURES_SQL = with_sql(
+    CLEAN_EVENTS_CTE, TRADES_CLEAN_CTE,
+    f"""asked AS (
+  SELECT DISTINCT s.user_id, s.report_date, a.signup_ts, a.signup_ts + INTERVAL {WINDOW_DAYS} DAY AS closes
+  FROM published_scores s JOIN (SELECT user_id, min(signup_ts) AS signup_ts FROM accounts GROUP BY user_id) a ON s.user_id = a.user_id
+)""",
+    """seen AS (
+  SELECT q.user_id, q.report_date, count(*) FILTER (WHERE e.ingest_ts < q.report_date) AS n_events,
+         count(*) FILTER (WHERE NOT coalesce(e.ingest_ts < q.report_date, false)) AS n_later_events
+  FROM asked q JOIN clean_events e ON e.user_id = q.user_id AND e.event_ts >= q.signup_ts AND e.event_ts < q.closes
+  GROUP BY q.user_id, q.report_date
+)""",
+    """opened AS (
+  SELECT q.user_id, q.report_date, count(*) AS n_trades, sum(t.stake_eur) AS sum_stake
+  FROM asked q JOIN trades_clean t ON t.user_id = q.user_id AND t.opened_ts >= q.signup_ts AND t.opened_ts < q.closes
+    AND t.opened_ts < q.report_date
+  GROUP BY q.user_id, q.report_date
+)""",
+    """paid AS (
+  SELECT user_id, report_date, amount FROM (
+    SELECT q.user_id, q.report_date, CASE WHEN isnan(p.amount_eur) THEN NULL ELSE p.amount_eur END AS amount,
+           row_number() OVER (PARTITION BY q.user_id, q.report_date ORDER BY p.created_ts, p.payment_id,
+             CASE WHEN isnan(p.amount_eur) THEN NULL ELSE p.amount_eur END NULLS LAST) AS rn
+    FROM asked q JOIN payments p ON p.user_id = q.user_id AND p.updated_ts < q.closes AND p.updated_ts < q.report_date
+    WHERE lower(trim(p.kind)) = 'deposit' AND lower(trim(p.status)) = 'completed'
+  ) r WHERE rn = 1
+)""",
+    body="""SELECT q.user_id, q.report_date, q.closes <= q.report_date AS window_closed,
+       coalesce(s.n_events, 0) AS n_events, coalesce(s.n_later_events, 0) AS n_later_events,
+       coalesce(o.n_trades, 0) AS n_trades, coalesce(o.sum_stake, 0) AS sum_stake,
+       CASE WHEN p.user_id IS NULL THEN 0 ELSE p.amount END AS initial_deposit
+FROM asked q LEFT JOIN seen s ON q.user_id = s.user_id AND q.report_date = s.report_date
+LEFT JOIN opened o ON q.user_id = o.user_id AND q.report_date = o.report_date
+LEFT JOIN paid p ON q.user_id = p.user_id AND q.report_date = p.report_date""",
+)

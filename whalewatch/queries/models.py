@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whalewatch.config import (
-    BINARY, BINARY_CLASS_NAMES, COHORT_CAP, MULTICLASS, MULTICLASS_NAMES, REGRESSION, SEED,
+    BINARY, BINARY_CLASS_NAMES, COHORT_CAP, HORIZON_DAYS, MULTICLASS, MULTICLASS_NAMES, REGRESSION, SEED, WINDOW_DAYS,
 )
 from whalewatch.operators import explain, modeling, users
 from whalewatch.operators.synthesis import encode_expr, encoded_features, fill_expr, fit_vocabularies, Feature
 from whalewatch.plans import scoring, training
-from whalewatch.plans.features import build_entities
+from whalewatch.plans.features import range_entities
 from whalewatch.queries.entities import build_users_entity
 from whalewatch.queries.inputs import ALL_SIGNUPS, SCORE_RANGE, TRAIN_RANGE, Inputs
 from whalewatch.session import fresh_work_path
@@ -82,9 +82,7 @@ def feature_synthesis(spark: SparkSession, folder: str) -> DataFrame:
     from whalewatch.operators.synthesis import feature_synthesis as dfs
 
     inp = Inputs(spark, folder)
-    ents = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(TR.start, TR.end), inp.payments, inp.quotes,
-                          TR.start, TR.end, None, trades=inp.trades, instruments=inp.instruments, deposits_in_window=True)
-    return dfs(ents.entity_set())[0]
+    return dfs(range_entities(inp, TR.start, TR.end, None).entity_set())[0]
 
 
 # A fixed, ordered list of features a caller may ask for.
@@ -100,12 +98,10 @@ def selected_features(spark: SparkSession, folder: str) -> DataFrame:
     from whalewatch.operators.synthesis import feature_synthesis as dfs, model_matrix
 
     inp = Inputs(spark, folder)
-    tr = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(TR.start, TR.end), inp.payments, inp.quotes,
-                        TR.start, TR.end, COHORT_CAP, trades=inp.trades, instruments=inp.instruments, deposits_in_window=True)
+    tr = range_entities(inp, TR.start, TR.end, COHORT_CAP)
     _, fs = dfs(tr.entity_set())
     chosen = fs.subset([n for n in SELECTED if n in set(fs.names)])
-    sc = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(SR.start, SR.end), inp.payments, inp.quotes,
-                        SR.start, SR.end, None, moments=tr.moments, trades=inp.trades, instruments=inp.instruments, deposits_in_window=True)
+    sc = range_entities(inp, SR.start, SR.end, None, moments=tr.moments)
     return model_matrix(sc.entity_set(), chosen)
 
 
@@ -131,6 +127,15 @@ def train_binary(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("prob") > 0.5).cast("int").alias("class_prediction"))
 
 
+def repeat_deposit_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Which held-out users will deposit again after their first three weeks, from what they did in them."""
+    inp = Inputs(spark, folder)
+    again = users.deposits_again(users.users_in_range(inp.accounts, TR.start, TR.end), inp.payments, WINDOW_DAYS, HORIZON_DAYS)
+    data = training.prepare(inp, TR.start, TR.end, BINARY, labels=modeling.as_labels(again), cap=None, seed=SEED)
+    p = modeling.predict(training.fit_on(data, data.feature_set), data.test, BINARY)
+    return p.select("user_id", F.col("label").cast("int").alias("label"), "prob", (F.col("prob") > 0.5).cast("int").alias("class_prediction"))
+
+
 def train_multiclass(spark: SparkSession, folder: str) -> DataFrame:
     """Low, medium or high value class of each held-out user."""
     data, model = _first_fit(spark, folder, MULTICLASS)
@@ -227,9 +232,7 @@ def features_reload(spark: SparkSession, folder: str) -> DataFrame:
 
     inp, _, path = _trained(spark, folder, BINARY)
     _, fs = training.load_artifacts(spark, path)
-    ents = build_entities(spark, inp.accounts, inp.accounts_clean, inp.events_near(SR.start, SR.end), inp.payments, inp.quotes,
-                          SR.start, SR.end, None, moments=training.saved_moments(fs), trades=inp.trades,
-                          instruments=inp.instruments, deposits_in_window=True)
+    ents = range_entities(inp, SR.start, SR.end, None, moments=training.saved_moments(fs))
     return model_matrix(ents.entity_set(), fs)
 
 

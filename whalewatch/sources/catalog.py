@@ -64,6 +64,17 @@ class Sources:
     def trades(self) -> DataFrame:
         return self.trades_ingested[0]
 
+    def trades_near(self, start: str, end: str, days: int = WINDOW_DAYS) -> DataFrame:
+        """Clean trades that can fall in the windows of signups in [start, end].
+
+        Like in :meth:`events_near`, the time bound reaches the Parquet scan,
+        before repeats are sought. Rows that share a trade id are taken to share
+        its opening time.
+        """
+        from whalewatch.operators.behaviour import time_bound
+
+        return ingest.trades_ingest(self.raw.trades.where(time_bound("opened_ts", start, end, days)))[0]
+
     @cached_property
     def quotes(self) -> DataFrame:
         """The clean hourly index; a fixed-size series, checkpointed once per run."""

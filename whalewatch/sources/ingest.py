@@ -81,57 +81,52 @@ def _status_rank(status: Column) -> Column:
     return expr
 
 
-def clean_payment_rows(raw: DataFrame) -> DataFrame:
-    """Cleaned status and NaN-free amounts.
+# Rows of a payment must agree on these, as stored.
+PAYMENT_IDENTITY = ("user_id", "kind", "amount", "created_ts")
 
-    Exact repeats are left in: every aggregate of :func:`current_payments`
-    (latest row, first completion, status set, disagreement checks) gives
-    the same result with or without them, which spares a shuffle.
-    """
-    return raw.select(
-        "payment_id", "user_id", "created_ts", "updated_ts", "kind",
-        nan_to_null("amount").alias("amount"), "currency",
-        nan_to_null("amount_eur").alias("amount_eur"), "method",
-        lower_trim("status").alias("status"),
-    )
+
+def disagreeing(columns: tuple[str, ...]) -> Column:
+    """The columns in which the rows of a group differ, joined by commas; NaN equals NaN, and null differs from values."""
+    def differs(c: str) -> Column:
+        some_null = (F.count(c) < F.count(F.lit(1))) & (F.count(c) > 0)
+        return F.coalesce(F.min(c) != F.max(c), F.lit(False)) | some_null
+
+    return F.concat_ws(",", *(F.when(differs(c), F.lit(c)) for c in columns))
 
 
-def current_payments(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Collapse cleaned status rows to one current row per payment.
+def current_payments(raw: DataFrame) -> DataFrame:
+    """Collapse status rows to one current row per payment; payments whose rows conflict are left out.
 
-    Returns (current payments, quarantined payment ids with a reason). A
-    single grouped aggregation does everything, so the feed is shuffled once.
+    A single grouped aggregation does everything, so the feed is shuffled once.
+    Exact repeats are left in, as every aggregate gives the same result with them.
     """
+    rows = raw.withColumn("status", lower_trim("status"))
     latest = F.max_by(
-        F.struct("user_id", "created_ts", "kind", "amount", "currency",
-                 "amount_eur", "method", "status"),
+        F.struct("user_id", "created_ts", "kind", nan_to_null("amount").alias("amount"), "currency",
+                 nan_to_null("amount_eur").alias("amount_eur"), "method", "status"),
         F.struct(F.col("updated_ts"), _status_rank(F.col("status"))),
     )
-
-    def differs(c: str) -> Column:
-        some_null = (F.count(c) < F.count(F.lit(1))) & (F.count(c) > 0)
-        return F.coalesce(F.min(c) != F.max(c), F.lit(False)) | some_null
-
     g = rows.groupBy("payment_id").agg(
         latest.alias("row"),
         F.min(F.when(F.col("status") == "completed", F.col("updated_ts"))).alias("completed_ts"),
         F.size(F.collect_set("status")).cast("int").alias("n_statuses"),
-        (differs("user_id") | differs("kind") | differs("amount") | differs("created_ts"))
-        .alias("conflict"),
+        disagreeing(PAYMENT_IDENTITY).alias("reason"),
     )
-    current = g.where(~F.col("conflict")).select(
+    return g.where("reason = ''").select(
         "payment_id", "row.user_id", "row.created_ts", "row.kind", "row.amount",
-        "row.currency", "row.amount_eur", "row.method", "row.status",
-        "completed_ts", "n_statuses",
-    )
-    quarantine = g.where(F.col("conflict")).select(
-        "payment_id", F.lit("conflicting_rows").alias("reason")
+        "row.currency", "row.amount_eur", "row.method", "row.status", "completed_ts", "n_statuses",
     )
-    return current, quarantine
+
+
+def payments_quarantine(raw: DataFrame) -> DataFrame:
+    """The payments that :func:`current_payments` leaves out: the columns their rows disagree on, and how many different rows they have."""
+    g = raw.distinct().groupBy("payment_id").agg(
+        disagreeing(PAYMENT_IDENTITY).alias("reason"), F.count(F.lit(1)).alias("n_rows"))
+    return g.where("reason <> ''")
 
 
 def payments_ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return current_payments(clean_payment_rows(raw))
+    return current_payments(raw), payments_quarantine(raw)
 
 
 # ---------------------------------------------------------------- trades
