@@ -155,28 +155,26 @@ def anchored(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sequences(docs: DataFrame) -> DataFrame:
-    """Hashes of all sequences of RUN_WORDS words, a row for each anchor and place."""
+    """Hashes of the sequences of RUN_WORDS words whose anchor is in the document's list ``wanted``, with their places."""
 
     def describe(batches):
         for batch in batches:
-            ids, places, anchors, hashes, sizes = [], [], [], [], []
-            for i, text in enumerate(batch["text"]):
+            ids, places, hashes = [], [], []
+            for i, (text, wanted) in enumerate(zip(batch["text"], batch["wanted"])):
                 words = word_hashes((text.as_py() or "").encode())[0]
                 found, starts = anchored(words)
                 if len(found):
-                    ids.append(np.full(len(found), i))
-                    places.append(starts)
-                    anchors.append(found)
-                    hashes.append(long_grams(words, RUN_WORDS))
-                    sizes.append(np.diff(starts, append=len(hashes[-1])))
+                    shared = np.isin(found.view(np.int64), wanted.values.to_numpy())
+                    runs = long_grams(words, RUN_WORDS)
+                    at = np.flatnonzero(np.repeat(shared, np.diff(starts, append=len(runs))))
+                    ids.append(np.full(len(at), i))
+                    places.append(at)
+                    hashes.append(runs[at])
             if ids:
-                ends = np.cumsum(np.r_[0, np.concatenate(sizes)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(hashes).view(np.int64)))
-                columns = [pa.array(np.concatenate(places)), pa.array(np.concatenate(anchors).view(np.int64)), lists]
-                holders = batch["doc_id"].take(pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([holders, *columns], ["doc_id", "start", "anchor", "hashes"])
+                columns = [pa.array(np.concatenate(places)), pa.array(np.concatenate(hashes).view(np.int64))]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(np.concatenate(ids))), *columns], ["doc_id", "at", "hash"])
 
-    return docs.mapInArrow(describe, "doc_id long, start long, anchor long, hashes array<long>")
+    return docs.mapInArrow(describe, "doc_id long, at long, hash long")
 
 
 def only(docs: DataFrame, holders: DataFrame) -> DataFrame:
@@ -190,9 +188,8 @@ def shared_runs(docs: DataFrame, found: DataFrame) -> DataFrame:
     anchors = found.select("doc_id", F.explode("anchors").alias("anchor"))
     spread = F.min("doc_id").alias("a"), F.max("doc_id").alias("b")
     common = stored(anchors.groupBy("anchor").agg(*spread).where("a <> b").select("anchor"))
-    holders = anchors.join(common, "anchor", "left_semi")
-    held = sequences(only(docs, holders)).join(common, "anchor", "left_semi")
-    held = stored(held.select("doc_id", "start", F.posexplode("hashes").alias("i", "hash")).select("doc_id", (F.col("start") + F.col("i")).alias("at"), "hash"))
+    wanted = stored(anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("wanted")))
+    held = stored(sequences(only(docs, wanted).join(wanted, "doc_id")))
 
     # neighbouring sequences that the same document holds first are one cluster
     stretch = lambda *keys: F.col("at") - F.dense_rank().over(Window.partitionBy(*keys).orderBy("at"))
@@ -259,8 +256,8 @@ def repeated_passages(
     # clusters of paragraphs that have a band in common though their n-grams differ
     pieces = found.select("doc_id", F.explode(F.arrays_zip("start", "end", "node", "keys")).alias("piece")).select("doc_id", "piece.*")
     keys = pieces.select(F.explode("keys").alias("key"), "node")
-    heads = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a <> last")
-    met = keys.join(heads.select("key", "a"), "key").select("a", F.col("node").alias("b"))
+    heads = keys.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1").select("key", "a")
+    met = keys.join(heads, "key").select("a", F.col("node").alias("b")).where("a <> b")
     clusters = stored(components(met).select("node", F.col("label").alias("cluster")))
 
     # one text of each of these paragraphs
