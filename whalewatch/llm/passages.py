@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from whalewatch.llm.components import components
 from whalewatch.llm.overlaps import links_within_clusters
 from whalewatch.llm.shingles import grams, long_grams, mixed, word_hashes
-from whalewatch.llm.storage import stored
+from whalewatch.llm.storage import release_shuffles, stored
 
 RUN_WORDS = 50
 ANCHOR_WORDS = 20
@@ -190,6 +190,7 @@ def shared_runs(docs: DataFrame, found: DataFrame) -> DataFrame:
     common = stored(anchors.groupBy("anchor").agg(*spread).where("a <> b").select("anchor"))
     wanted = stored(anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("wanted")))
     held = stored(sequences(only(docs, wanted).join(wanted, "doc_id")))
+    release_shuffles(docs.sparkSession)
 
     # neighbouring sequences that the same document holds first are one cluster
     stretch = lambda *keys: F.col("at") - F.dense_rank().over(Window.partitionBy(*keys).orderBy("at"))
@@ -259,6 +260,7 @@ def repeated_passages(
     heads = keys.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1").select("key", "a")
     met = keys.join(heads, "key").select("a", F.col("node").alias("b")).where("a <> b")
     clusters = stored(components(met).select("node", F.col("label").alias("cluster")))
+    release_shuffles(docs.sparkSession)
 
     # one text of each of these paragraphs
     holders = pieces.join(clusters, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))

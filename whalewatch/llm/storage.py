@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 
 from whalewatch.session import fresh_work_path
 
@@ -16,3 +18,13 @@ def stored(df: DataFrame) -> DataFrame:
     path = fresh_work_path(df.sparkSession, "corpus")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished steps used.
+
+    Spark deletes a job's shuffle files once the driver's garbage collector has
+    found its plan unused, which can take longer than the next large steps.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
