@@ -1,9 +1,16 @@
 """Model quality and approximation error of the jobs over the sf0.01 tables."""
 
+import datetime as dt
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from whalewatch.operators import evaluation as ev
-from whalewatch.queries import backtest, entities, evaluation, models
+from whalewatch.plans import backtest, scoring
+from whalewatch.queries import entities, evaluation, models
+from whalewatch.session import fresh_work_path
+from whalewatch.sources.catalog import Sources
 
 
 def _auc(df, score="prob"):
@@ -103,7 +110,30 @@ def test_approx_bins_within_rank_error(spark, sf01):
 
 
 def test_resumed_backtest_equals_uninterrupted(spark, sf01):
-    full = backtest.rolling_backtest(spark, sf01)
-    resumed = backtest.rolling_backtest_resume(spark, sf01)
+    src = Sources(spark, sf01)
+    run = lambda root, last: backtest.rolling_backtest(src, root, "2018-04", last, "2018-12-31")
+    full = run(fresh_work_path(spark, "backtest"), "2018-06")
+    root = fresh_work_path(spark, "backtest")
+    run(root, "2018-04")
+    resumed = run(root, "2018-06")
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, resumed.collect()))
     assert resumed.groupBy("window_start", "user_id").count().where("count > 1").count() == 0
+
+    # a month's rows are those of the scoring job with that month's artifacts
+    attempt = backtest.Backtest(src, root).committed()["2018-05-01"]
+    alone = scoring.scoring_job(src, "2018-05-01", "2018-05-31", f"{attempt}/artifacts", "2018-12-31")
+    month = resumed.where("window_start = date'2018-05-01'").drop("window_start")
+    assert sorted(map(tuple, alone.collect())) == sorted(map(tuple, month.collect()))
+
+
+def test_monthly_auc_counts_ordered_pairs(spark):
+    draw = random.Random(3)
+    month = lambda m: dt.date(2016, m, 1)
+    scored = [(month(1 + i % 2), i, draw.randint(0, 20) / 20, draw.randint(0, 1)) for i in range(300)] + [(month(3), 999, 0.5, 1)]
+    frame = spark.createDataFrame(scored, "window_start date, user_id long, prob double, binaryclass_label int")
+    got = {r["window_start"]: tuple(r)[1:] for r in backtest.monthly_auc(frame.drop("binaryclass_label"), frame, buckets=7).collect()}
+    for m in (1, 2):
+        rows = [(p, y) for w, _, p, y in scored if w == month(m)]
+        pairs = [(a > b) + (a == b) / 2 for a, y in rows if y for b, z in rows if not z]
+        assert got[month(m)] == (len(rows), sum(y for _, y in rows), pytest.approx(sum(pairs) / len(pairs)))
+    assert got[month(3)] == (1, 1, None)
