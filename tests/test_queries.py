@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import check_against_sql
 
 MODULES = ["whalewatch.queries.entities", "whalewatch.queries.evaluation", "whalewatch.queries.models",
-           "whalewatch.queries.backtest", "whalewatch.queries.graphs"]
+           "whalewatch.queries.backtest", "whalewatch.queries.graphs", "whalewatch.queries.customers"]
 
 
 def pairs():

@@ -411,11 +411,11 @@ def fill_expr(col: str, dtype: T.DataType) -> Column:
     return F.expr(fill_sql(col, dtype))
 
 
-def _matrix(raw: DataFrame, key: str, fs: "FeatureSet") -> DataFrame:
-    """The key and every feature, encoded and filled."""
+def encoded_matrix(raw: DataFrame, fs: "FeatureSet", *keep: str) -> DataFrame:
+    """The columns to keep as they are and every feature, encoded and filled."""
     types = {f.name: f.dataType for f in raw.schema.fields}
     cols = [encode_sql(f, fs.vocab) if f.kind == "encoded" else fill_sql(f.safe, types[f.safe]) for f in fs.features]
-    return raw.selectExpr(f"`{key}`", *(f"{c} AS `{f.safe}`" for c, f in zip(cols, fs.features)))
+    return raw.selectExpr(*(f"`{k}`" for k in keep), *(f"{c} AS `{f.safe}`" for c, f in zip(cols, fs.features)))
 
 
 @dataclass
@@ -474,7 +474,15 @@ def model_matrix(es: EntitySet, fs: FeatureSet) -> DataFrame:
         b = f.base if f.kind == "encoded" else f
         if b not in bases:
             bases.append(b)
-    return _matrix(compute(es, bases), es.target.index, fs)
+    return encoded_matrix(compute(es, bases), fs, es.target.index)
+
+
+def encoded_columns(rows: DataFrame, numeric: list[str], categorical: list[str], entity: str = "users", top_n: int = TOP_N) -> FeatureSet:
+    """Columns that ``rows`` already holds as a feature set, with vocabularies fitted on these rows."""
+    own = lambda c, dtype: Feature(c, "identity", entity, 0, dtype, column=c, safe=c)
+    texts = [own(c, "categorical") for c in categorical]
+    vocab = fit_vocabularies(rows, texts, top_n)
+    return FeatureSet(_with_encoded_safe([own(c, "numeric") for c in numeric] + encoded_features(texts, vocab)), vocab)
 
 
 def feature_synthesis(es: EntitySet, max_depth: int = 2, top_n: int = TOP_N) -> tuple[DataFrame, FeatureSet]:
@@ -497,4 +505,4 @@ def feature_synthesis(es: EntitySet, max_depth: int = 2, top_n: int = TOP_N) ->
         else:
             model_feats.append(f)
     fs = FeatureSet(_with_encoded_safe(model_feats), vocab)
-    return _matrix(raw, es.target.index, fs), fs
+    return encoded_matrix(raw, fs, es.target.index), fs

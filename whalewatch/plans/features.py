@@ -131,14 +131,20 @@ class UserHistory:
                              in_range.select(*behaviour.DAILY_COLUMNS), moments, self.trading)
 
 
-def user_history(src, start: str, end: str, window_days: int = WINDOW_DAYS) -> UserHistory:
-    """Read the raw tables once for all users who signed up in [start, end]."""
+def user_history(src, start: str, end: str, window_days: int = WINDOW_DAYS,
+                 events: DataFrame | None = None, trades: DataFrame | None = None) -> UserHistory:
+    """Read the raw tables once for all users who signed up in [start, end].
+
+    Clean ``events`` and ``trades`` that cover the windows spare reading those.
+    """
+    events = src.events_near(start, end, window_days) if events is None else events
+    trades = src.trades_near(start, end, window_days) if trades is None else trades
     kept = cut_lineage(users.users_in_range(src.accounts, start, end))
-    events = behaviour.window_events_with_signup(kept, src.events_near(start, end, window_days), window_days)
+    events = behaviour.window_events_with_signup(kept, events, window_days)
     daily = cut_lineage(behaviour.daily_with_first_times(events))
     deposits = users.initial_deposit(kept, users.payments_in_window(kept, src.payments, window_days))
     details = users.user_details(kept, src.accounts_clean, deposits, users.time_to_event_from_daily(kept, daily))
-    trading = behaviour.first_three_weeks_trades(kept, src.trades_near(start, end, window_days), src.instruments, window_days)
+    trading = behaviour.first_three_weeks_trades(kept, trades, src.instruments, window_days)
     return UserHistory(start, end, cut_lineage(details), daily, cut_lineage(trading), src.quotes)
 
 
