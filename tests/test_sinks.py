@@ -1,5 +1,7 @@
 import datetime as dt
+import pathlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from whalewatch.sources import sinks
@@ -82,3 +84,39 @@ def test_upsert_starts_a_table(spark, tmp_path):
     t = sinks.PredictionTable(spark, str(tmp_path / "pred"))
     new = rows(spark, [("clv_prediction", D, "randomforest", 1, 1.0, 0.9)])
     assert sinks.upsert_predictions(t, new) == sinks.upsert_predictions(t, new) == 1
+
+
+def files(root):
+    return {p: p.stat().st_mtime_ns for p in pathlib.Path(root).glob("data=*/**/*.parquet")}
+
+
+def test_appends_and_merges_leave_other_files_alone(spark, tmp_path):
+    t = sinks.PredictionTable(spark, str(tmp_path / "pred"))
+    month = lambda m, user, prob: ("clv_prediction", dt.date(2018, m, 1), "randomforest", user, 0.0, prob)
+    sinks.table_load(t, rows(spark, [month(8, 1, 0.1), month(9, 1, 0.2)]))
+    first = files(t.root)
+    sinks.table_load(t, rows(spark, [month(9, 2, 0.3), month(10, 1, 0.4)]))
+    assert first.items() < files(t.root).items()
+    assert sinks.upsert_predictions(t, rows(spark, [month(9, 1, 0.9)])) == 2  # the rows of September
+    assert sorted((r.report_date.month, r.user_id, r.prob) for r in t.read().collect()) == [
+        (8, 1, 0.1), (9, 1, 0.9), (9, 2, 0.3), (10, 1, 0.4)]
+    _, folders = t.current()
+    assert sum("2018-09-01" in f for f in folders) == 1 and first.items() < files(t.root).items()
+
+
+def test_one_of_two_simultaneous_loads_fails(spark, tmp_path):
+    t, other = (sinks.PredictionTable(spark, str(tmp_path / "pred")) for _ in range(2))
+    row = lambda user: rows(spark, [("clv_prediction", D, "randomforest", user, 0.0, 0.5)])
+    t.replace(row(1))
+    seen = other.current()
+    other.current = lambda: seen  # the other writer read the table before the next load
+    t.append(row(2))
+    with pytest.raises(sinks.ConcurrentCommit):
+        other.append(row(3))
+    assert sorted(r.user_id for r in t.read().collect()) == [1, 2]
+
+
+def test_empty_table_and_load(spark, tmp_path):
+    t = sinks.PredictionTable(spark, str(tmp_path / "pred"))
+    assert not t.exists() and t.replace(rows(spark, [])) == 0
+    assert t.exists() and t.read().count() == 0

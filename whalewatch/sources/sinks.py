@@ -1,19 +1,21 @@
 """Sinks for clean tables and the prediction table.
 
-The prediction table is a folder of Parquet versions with a commit log.
-Loads and merges write the complete new content as a new version and then
-commit it, so readers see either the old or the new table, never a
-half-applied load, and a failed load leaves the table as it was.
+The prediction table is a folder of Parquet data with a commit log. A load writes
+only what it adds or changes, and then a commit that names all folders the table
+now consists of. Readers see either the old or the new table, never a half-applied
+load, and a failed load leaves the table as it was.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from whalewatch.session import cut_lineage
 from whalewatch.sources.schemas import PREDICTION_COLUMNS, PUBLISHED_SCORES
 
 PREDICTION_KEY = ("topic_type", "report_date", "model_type", "user_id")
@@ -47,16 +49,18 @@ def read_predictions_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- versioned table
 
+class ConcurrentCommit(RuntimeError):
+    """Another writer changed the table first. Nothing of this load shows; it can be repeated."""
+
+
 class PredictionTable:
-    """A Parquet table with versioned content and a commit log.
-
-    Every change writes a complete new version folder, then appends a
-    one-row commit record naming it. Spark's output committer makes a
-    folder's files visible only when its job commits, so a reader always
-    finds either the previous or the new version, never part of one, and a
-    load that fails before its commit record leaves the table unchanged.
-    Writers use ``errorifexists``, so two concurrent commits of the same
-    sequence number cannot both succeed.
+    """A Parquet table of predictions by report date, with a commit log.
+
+    Each write makes a new ``data=`` folder with one folder for each report date. A
+    commit lists the date folders that make up the table, so appending touches no
+    earlier file, and a merge replaces only the dates it changes. Commits are
+    numbered and put in place by one rename that fails if the number is taken: of
+    two writers that start from the same table, one gets :class:`ConcurrentCommit`.
     """
 
     COMMITS = "_commits"
@@ -65,16 +69,14 @@ class PredictionTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _log(self) -> list:
+    def current(self) -> tuple[int, list[str]] | None:
+        """Number and date folders of the latest commit."""
         try:
-            log = self.spark.read.schema("version string, seq bigint").json(f"{self.root}/{self.COMMITS}")
-            return log.orderBy(F.col("seq").desc()).limit(1).collect()
+            log = self.spark.read.schema("folders array<string>, seq bigint").json(f"{self.root}/{self.COMMITS}")
         except AnalysisException:
-            return []
-
-    def current(self) -> tuple[int, str] | None:
-        rows = self._log()
-        return (int(rows[0]["seq"]), rows[0]["version"]) if rows else None
+            return None
+        last = log.agg(F.max("seq").alias("seq"), F.max_by("folders", "seq").alias("folders")).first()
+        return None if last["seq"] is None else (last["seq"], last["folders"] or [])
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -83,33 +85,72 @@ class PredictionTable:
         cur = self.current()
         if cur is None:
             raise FileNotFoundError(f"no prediction table at {self.root}")
-        return self.spark.read.schema(PUBLISHED_SCORES).parquet(f"{self.root}/{cur[1]}")
+        return self._rows(cur[1])
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], PUBLISHED_SCORES)
+        reader = self.spark.read.schema(PUBLISHED_SCORES).option("basePath", self.root)
+        return reader.parquet(*(f"{self.root}/{f}" for f in folders)).select(*PREDICTION_COLUMNS)
+
+    def _write(self, df: DataFrame) -> tuple[list[str], int]:
+        """New date folders with these rows, and how many rows they hold."""
+        data = f"data={uuid.uuid4().hex}"
+        # even files, however many rows one date has
+        rows = df.select(*PREDICTION_COLUMNS).hint("rebalance", "report_date")
+        rows.write.mode("errorifexists").partitionBy("report_date").parquet(f"{self.root}/{data}")
+        # Parquet footers hold row counts, so this count reads no data pages.
+        counts = self.spark.read.schema(PUBLISHED_SCORES).parquet(f"{self.root}/{data}").groupBy("report_date").count().collect()
+        return [f"{data}/{date_folder(r['report_date'])}" for r in counts], sum(r["count"] for r in counts)
+
+    def _commit(self, seq: int, folders: list[str]) -> None:
+        staged, log = f"{self.root}/_staged-{uuid.uuid4().hex}", f"{self.root}/{self.COMMITS}"
+        record = self.spark.createDataFrame([(folders,)], "folders array<string>")
+        record.coalesce(1).write.json(staged)
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        files = hadoop.Path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(hadoop.Path(log))
+        context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+        never_overwrite = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            context.rename(hadoop.Path(staged), hadoop.Path(f"{log}/seq={seq}"), never_overwrite)
+        except Py4JJavaError as e:
+            if "FileAlreadyExists" in e.java_exception.getClass().getName():
+                raise ConcurrentCommit(f"commit {seq} of {self.root} was taken by another writer") from e
+            raise
 
     def replace(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and commit it; returns rows written."""
-        cur = self.current()
-        seq = 1 if cur is None else cur[0] + 1
-        version = f"v{seq:012d}-{uuid.uuid4().hex[:8]}"
-        df.select(*PREDICTION_COLUMNS).write.mode("errorifexists").parquet(f"{self.root}/{version}")
-        # Parquet footers hold row counts, so this count reads no data pages.
-        written = self.spark.read.parquet(f"{self.root}/{version}").count()
-        record = self.spark.createDataFrame([(version,)], "version string")
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{self.COMMITS}/seq={seq}")
+        """Make ``df`` the whole table; returns rows written."""
+        seq, _ = self.current() or (0, [])
+        folders, written = self._write(df)
+        self._commit(seq + 1, folders)
         return written
 
+    def append(self, df: DataFrame) -> int:
+        """Add the rows of ``df``; returns rows written."""
+        seq, old = self.current() or (0, [])
+        folders, written = self._write(df)
+        self._commit(seq + 1, old + folders)
+        return written
 
-def table_load(table: PredictionTable, new_rows: DataFrame, truncate: bool = False) -> int:
-    """Load rows by column name, appending or truncating first.
+    def merge(self, df: DataFrame) -> int:
+        """Put the rows of ``df`` in place of those with the same key; returns the rows written for their report dates."""
+        seq, old = self.current() or (0, [])
+        new = cut_lineage(dedupe_by_key(df.select(*PREDICTION_COLUMNS)))
+        dates = {date_folder(r["report_date"]) for r in new.select("report_date").distinct().collect()}
+        touched = [f for f in old if f.split("/")[1] in dates]
+        folders, written = self._write(merge_predictions(self._rows(touched), new))
+        self._commit(seq + 1, [f for f in old if f not in touched] + folders)
+        return written
 
-    Returns the number of rows written, which is the number of new rows.
-    The new version holds old and new rows (or only new ones), so a load
-    that fails before the commit leaves the table unchanged.
-    """
-    new = new_rows.select(*PREDICTION_COLUMNS)
-    if truncate or not table.exists():
-        return table.replace(new)
-    before = table.read().count()
-    return table.replace(table.read().unionByName(new)) - before
+
+def date_folder(date) -> str:
+    return f"report_date={date or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def table_load(table: PredictionTable, new_rows: DataFrame, truncate: bool = False) -> int:
+    """Load rows by column name, appending or truncating first; returns the number of new rows."""
+    return table.replace(new_rows) if truncate else table.append(new_rows)
 
 
 def dedupe_by_key(rows: DataFrame) -> DataFrame:
@@ -129,8 +170,7 @@ def merge_predictions(target: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def upsert_predictions(table: PredictionTable, new_rows: DataFrame) -> int:
     """Merge new rows into the table by key, or start the table with them; a rerun adds no rows."""
-    old = table.read() if table.exists() else new_rows.limit(0)
-    return table.replace(merge_predictions(old, new_rows))
+    return table.merge(new_rows)
 
 
 def repair_layout(rows: DataFrame) -> DataFrame:
