@@ -18,8 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Above this rate a document is repeated its whole number of times, and only the
-# rest of the rate is drawn.
+# Higher rates are drawn in equal parts of at most this rate, whose sum is Poisson too.
 LARGEST_DRAWN = 16.0
 
 
@@ -55,17 +54,20 @@ def poisson_thresholds(rate: float) -> list[float]:
     return thresholds
 
 
-def uniform(key: Column, seed: int) -> Column:
+def uniform(key: Column, *seed: int | Column) -> Column:
     """A number in [0, 1) from a hash of the key; null has a number too."""
-    bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11)
+    bits = F.shiftrightunsigned(F.xxhash64(key, *map(F.lit, seed)), 11)
     return bits.cast("double") / F.lit(float(2**53))
 
 
-def repetitions(rate: float, u: Column) -> Column:
-    """The Poisson count with this mean whose probability range holds ``u``."""
-    whole = math.floor(rate) if rate > LARGEST_DRAWN else 0
-    steps = F.array(*map(F.lit, poisson_thresholds(rate - whole)))
-    return F.size(F.filter(steps, lambda t: t <= u)) + F.lit(whole)
+def repetitions(rate: float, key: Column, seed: int) -> Column:
+    """The Poisson count with this mean whose probability range holds the key's number."""
+    parts = max(1, math.ceil(rate / LARGEST_DRAWN))
+    steps = F.array(*map(F.lit, poisson_thresholds(rate / parts)))
+    drawn = lambda u: F.size(F.filter(steps, lambda t: t <= u))
+    if parts == 1:
+        return drawn(uniform(key, seed))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(parts)), F.lit(0), lambda n, part: n + drawn(uniform(key, seed, part)))
 
 
 def mix_sources(
@@ -79,11 +81,10 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of ``docs``, repeated to the target weights and shuffled, with all their columns."""
     rates = repetition_rates(docs, weights, rest, source, text)
-    u = uniform(docs[key], seed)
-    counts = repetitions(rates[None], u)
+    counts = repetitions(rates[None], docs[key], seed)
     for name, rate in rates.items():
         if name is not None:
-            counts = F.when(docs[source] == name, repetitions(rate, u)).otherwise(counts)
+            counts = F.when(docs[source] == name, repetitions(rate, docs[key], seed)).otherwise(counts)
     columns = [f"c{i}" for i in range(len(docs.columns))]  # safe from clashing names
     copies = docs.select(*(docs[c].alias(n) for c, n in zip(docs.columns, columns)), counts.alias("n"))
     copies = copies.where("n > 0").select(*columns, F.explode(F.sequence(F.lit(1), "n")).alias("copy"))
