@@ -97,6 +97,29 @@ def test_every_shared_run_of_over_fifty_words_is_found_in_full(spark):
         assert {(i, 20 + i, 20 + i + n, False), (60 + i, 9, 9 + n, True)} <= found
 
 
+def test_runs_of_whole_copies_equal_all_pairs(spark):
+    rng = random.Random(5)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    shared, own = words(60), [words(40) for _ in range(4)]
+    texts = [f"{own[0]} {shared}", words(90), f"{shared} {own[1]}", f"{shared} {own[1]}", f"{own[0]} {shared}", words(90), own[2]]
+    docs = docs_of(spark, texts)
+    found = passages.described(docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")), 5, 2, 10)
+    got = {}
+    for r in passages.shared_runs(docs, found).collect():
+        got.setdefault(r.doc_id, set()).update((i, r.removed) for i in range(r.start, r.end))
+
+    split = [t.split() for t in texts]
+    runs = [[tuple(w[i : i + 50]) for i in range(len(w) - 49)] for w in split]
+    want = {}
+    for d, own_runs in enumerate(runs):
+        for at, run in enumerate(own_runs):
+            holders = [e for e, others in enumerate(runs) if run in others]
+            if len(holders) > 1:
+                want.setdefault(d, set()).update((i, d != holders[0]) for i in range(at, at + 50))
+    ids = [r.doc_id for r in docs.orderBy("doc_id").collect()]
+    assert got == {ids[d]: places for d, places in want.items()}
+
+
 def test_all_paragraphs_that_meet_are_compared(spark):
     # the first two texts are alike; each of the others shares only a phrase with them
     def late(text):  # others come first in the order of nodes
@@ -197,6 +220,13 @@ def test_mix_reaches_its_weights(spark):
     assert mixed.columns == DOCS.replace(",", "").split()[::2]
 
 
+@pytest.mark.parametrize("rate", [3.0, 40.5])
+def test_repetitions_are_poisson_at_any_rate(spark, rate):
+    counts = spark.range(20000).select(mixing.repetitions(rate, F.col("id"), 0).alias("n"))
+    mean, variance = counts.agg(F.avg("n"), F.var_samp("n")).first()
+    assert abs(mean / rate - 1) < 0.02 and abs(variance / rate - 1) < 0.05
+
+
 def test_quality_tells_prose_from_junk(spark):
     junk = ["spam " * 80 for _ in range(20)] + [" ".join(f"{w}###" for w in words(i, 60).split()).upper() for i in range(20)]
     docs = docs_of(spark, [words(i, 90) + "." for i in range(160)] + junk + [None, ""])

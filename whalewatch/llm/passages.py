@@ -118,10 +118,11 @@ def described(docs: DataFrame, n: int, bands: int, min_words: int) -> DataFrame:
             of_paragraph = by_text(whole(keys), np.full(sum(counts), bands, np.int64))
             columns = [by_text(v, counts) for v in (whole(first), whole(last), whole(nodes), of_paragraph)]
             columns.append(by_text(whole(anchors), list(map(len, anchors))))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "start", "end", "node", "keys", "anchors"])
+            names = ["doc_id", "text_id", "start", "end", "node", "keys", "anchors"]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_id"], *columns], names)
 
     lists = "start array<long>, end array<long>, node array<long>, keys array<array<long>>, anchors array<long>"
-    return docs.mapInArrow(describe, f"doc_id long, {lists}")
+    return docs.mapInArrow(describe, f"doc_id long, text_id long, {lists}")
 
 
 def with_texts(docs: DataFrame, n: int, min_words: int) -> DataFrame:
@@ -173,10 +174,11 @@ def sequences(docs: DataFrame) -> DataFrame:
                 ends = np.cumsum(np.r_[0, np.concatenate(sizes)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(hashes).view(np.int64)))
                 columns = [pa.array(np.concatenate(places)), pa.array(np.concatenate(anchors).view(np.int64)), lists]
-                holders = batch["doc_id"].take(pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([holders, *columns], ["doc_id", "start", "anchor", "hashes"])
+                rows = pa.array(np.concatenate(ids))
+                holders = [batch["doc_id"].take(rows), batch["last"].take(rows)]
+                yield pa.RecordBatch.from_arrays([*holders, *columns], ["doc_id", "last", "start", "anchor", "hashes"])
 
-    return docs.mapInArrow(describe, "doc_id long, start long, anchor long, hashes array<long>")
+    return docs.mapInArrow(describe, "doc_id long, last long, start long, anchor long, hashes array<long>")
 
 
 def only(docs: DataFrame, holders: DataFrame) -> DataFrame:
@@ -185,25 +187,43 @@ def only(docs: DataFrame, holders: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(holders) if holders.count() <= MAX_BROADCAST_IDS else holders, "doc_id", "left_semi")
 
 
+def whole_copies(found: DataFrame) -> DataFrame:
+    """Each doc_id with the first and last one that have exactly its text."""
+    ids = found.groupBy("doc_id").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b"))
+    # a doc_id that several texts share is a copy of nothing
+    text = F.struct("a", F.when(F.col("a") != F.col("b"), F.col("doc_id")).alias("only"))
+    ids = ids.select("doc_id", text.alias("text"))
+    groups = ids.groupBy("text").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    groups = groups.select(F.col("text").alias("same"), "first", "last")
+    return ids.join(groups, F.col("text").eqNullSafe(F.col("same"))).select("doc_id", "first", "last")
+
+
 def shared_runs(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """All runs of RUN_WORDS words or more that several documents hold, as :func:`repeated_passages` gives them."""
+    """All runs of RUN_WORDS words or more that several documents hold, as :func:`repeated_passages` gives them.
+
+    Of texts that are copies as a whole only the first is searched; the others have the same runs.
+    """
+    copies = stored(whole_copies(found))
     anchors = found.select("doc_id", F.explode("anchors").alias("anchor"))
     spread = F.min("doc_id").alias("a"), F.max("doc_id").alias("b")
     common = stored(anchors.groupBy("anchor").agg(*spread).where("a <> b").select("anchor"))
-    holders = anchors.join(common, "anchor", "left_semi")
-    held = sequences(only(docs, holders)).join(common, "anchor", "left_semi")
-    held = stored(held.select("doc_id", "start", F.posexplode("hashes").alias("i", "hash")).select("doc_id", (F.col("start") + F.col("i")).alias("at"), "hash"))
+    holders = anchors.join(common, "anchor", "left_semi").select("doc_id").distinct()
+    holders = stored(copies.where("doc_id = first").join(holders, "doc_id", "left_semi").select("doc_id", "last"))
+    texts = docs.join(F.broadcast(holders) if holders.count() <= MAX_BROADCAST_IDS else holders, "doc_id")
+    held = sequences(texts.select("doc_id", "last", "text")).join(common, "anchor", "left_semi")
+    held = stored(held.select("doc_id", "last", "start", F.posexplode("hashes").alias("i", "hash")).select("doc_id", "last", (F.col("start") + F.col("i")).alias("at"), "hash"))
 
     # neighbouring sequences that the same document holds first are one cluster
     stretch = lambda *keys: F.col("at") - F.dense_rank().over(Window.partitionBy(*keys).orderBy("at"))
-    first = held.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+    first = held.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("last").alias("last"))
     first = first.where("first.doc_id <> last").select("hash", F.col("first.doc_id").alias("keeper"), "first.at")
     first = first.select("hash", "keeper", F.xxhash64("keeper", stretch("keeper")).alias("cluster"))
 
-    runs = held.join(first, "hash").withColumn("stretch", stretch("doc_id", "cluster"))
+    runs = held.drop("last").join(first, "hash").withColumn("stretch", stretch("doc_id", "cluster"))
     runs = runs.groupBy("doc_id", "cluster", "keeper", "stretch").agg(
         F.min("at").alias("start"), (F.max("at") + RUN_WORDS).alias("end")
     )
+    runs = runs.withColumnRenamed("doc_id", "first").join(copies.select("doc_id", "first"), "first")
     return runs.select("doc_id", "start", "end", "cluster", (F.col("doc_id") != F.col("keeper")).alias("removed"))
 
 
@@ -253,7 +273,7 @@ def repeated_passages(
     """
     if min_words < n:
         raise ValueError(f"paragraphs need at least {n} words to hold an n-gram")
-    docs = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
+    docs = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("text_id"))
     found = stored(described(docs, n, n_bands(percent, recall), min_words))
 
     # clusters of paragraphs that have a band in common though their n-grams differ
