@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from whalewatch.config import BINARY, MULTICLASS, REGRESSION
 from whalewatch.operators import evaluation as ev
-from whalewatch.operators import modeling
+from whalewatch.operators import explain, modeling
 
 
 def planted(spark, n=600):
@@ -69,3 +69,14 @@ def test_cross_validation_and_oob(spark):
     assert set(cv) == {"accuracy", "f1", "precision", "recall"} and cv["accuracy"].mean > 0.9
     oob = modeling.oob_score(df, ["x", "y"], BINARY, n_trees=6, max_depth=4).first()
     assert oob.metric == "accuracy" and oob.value > 0.85 and 0 < oob.n_scored <= 400
+
+
+def test_local_explanation_leads_with_the_feature_that_decides(spark):
+    df = planted(spark).withColumn("empty", F.lit(None).cast("double"))
+    model = modeling.fit_forest(df, ["x", "y"], BINARY, n_trees=10, max_depth=4, seed=1)
+    chosen = df.where("user_id in (3, 96)")  # x is 3 and 96: clearly below and above the planted threshold
+    rows = explain.local_explanations(model, df, chosen, ["x", "y", "empty"], ["x", "y", "empty"], ("no", "yes"),
+                                      n_samples=300, n_conditions=2).collect()
+    assert {(r.user_id, r.class_name) for r in rows} == {(3, "no"), (96, "yes")}
+    assert [r.feature for r in rows if r["rank"] == 1] == ["x", "x"]
+    assert all(r.weight > 0 and r.condition for r in rows if r["rank"] == 1)
