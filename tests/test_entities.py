@@ -151,3 +151,17 @@ def test_deposits_after_the_window_are_not_known(spark):
 def test_backtest_covers_every_month_with_known_values():
     months = [str(w["window_start"]) for w in month_ranges(backtest.BACKTEST_FIRST, backtest.BACKTEST_LAST)]
     assert (months[0], months[-1], len(months)) == ("2016-01-01", "2018-06-01", 30)
+
+
+def test_few_instruments_are_counted_closely(spark):
+    # user n has n different instruments, each twice, and an event without one
+    views = spark.range(400).selectExpr("id AS user_id", "explode(concat(sequence(0, id), sequence(0, id))) AS n")
+    views = views.selectExpr("user_id", "CASE WHEN n > 0 THEN CAST(n * 7919 AS INT) END AS instrument_id")
+    assert all(r.n_instruments == r.user_id for r in behaviour.approx_num_unique(views).collect())
+
+
+def test_few_instruments_are_counted_closely(spark):
+    # user n has n different instruments, each seen twice, and events without one
+    views = spark.range(400).selectExpr("id AS user_id", "explode(concat(sequence(0, id), sequence(0, id))) AS n")
+    views = views.selectExpr("user_id", "CASE WHEN n > 0 THEN CAST(n * 7919 AS INT) END AS instrument_id")
+    assert all(r.n_instruments == r.user_id for r in behaviour.approx_num_unique(views).collect())
