@@ -80,3 +80,10 @@ def test_local_explanation_leads_with_the_feature_that_decides(spark):
     assert {(r.user_id, r.class_name) for r in rows} == {(3, "no"), (96, "yes")}
     assert [r.feature for r in rows if r["rank"] == 1] == ["x", "x"]
     assert all(r.weight > 0 and r.condition for r in rows if r["rank"] == 1)
+
+
+def test_rows_to_fit_are_dealt_by_their_number(spark):
+    df = planted(spark, 1000)
+    large = modeling.in_fixed_order(df, 3 * modeling.ROWS_PER_TASK, "user_id")
+    assert large.rdd.getNumPartitions() == 3 and large.count() == 1000
+    assert [r.user_id for r in modeling.in_fixed_order(df, 1000, "user_id").collect()] == list(range(1000))

@@ -44,8 +44,8 @@ def revalue_existing_users(
     panel = panel.where((F.col("month") < F.lit(known)) | (F.col("month") == F.lit(scored)))
     profile = src.accounts_clean.select("user_id", *PROFILE)
     rows = panel.join(profile, "user_id", "left").withColumn("label", (F.col("next_value") >= high).cast("int"))
-    # forests draw their samples in row order, so the order must follow from the data alone
-    rows = cut_lineage(rows.repartition("user_id").sortWithinPartitions("user_id", "month"))
+    n_months = TRAIN_MONTHS_BACK - GAP_MONTHS + 1
+    rows = cut_lineage(modeling.in_fixed_order(rows, src.accounts.count() * n_months, "user_id", "month"))
 
     train = rows.where(F.col("month") < F.lit(known))
     numeric = [c for c in panel.columns if c not in ("user_id", "month", "next_value")]
