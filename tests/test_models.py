@@ -87,3 +87,15 @@ def test_rows_to_fit_are_dealt_by_their_number(spark):
     large = modeling.in_fixed_order(df, 3 * modeling.ROWS_PER_TASK, "user_id")
     assert large.rdd.getNumPartitions() == 3 and large.count() == 1000
     assert [r.user_id for r in modeling.in_fixed_order(df, 1000, "user_id").collect()] == list(range(1000))
+
+
+def test_cross_validation_fits_small_data_in_one_part(spark, monkeypatch):
+    parts, fit = [], modeling.fit_forest
+
+    def counted(train, *args, **kwargs):
+        parts.append(train.rdd.getNumPartitions())
+        return fit(train, *args, **kwargs)
+
+    monkeypatch.setattr(modeling, "fit_forest", counted)
+    modeling.cross_validate(planted(spark, 400), ["x", "y"], REGRESSION, k=2, n_trees=2, max_depth=2)
+    assert parts == [1, 1]
