@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from whalewatch.operators import drift, evaluation, history, users
 from whalewatch.plans.backtest import month_ranges
+from whalewatch.plans.features import keep_by_signup, signed_up_between
 from whalewatch.queries import models
 from whalewatch.sources import ingest
 
@@ -76,6 +77,18 @@ def test_drift_equals_binning_each_range(spark):
             assert (r["train_share"], r["score_share"], r["distance"]) == pytest.approx((shares["train"][b], shares["score"][b], moved))
 
 
+def test_a_range_reads_its_own_months_only(spark):
+    people = spark.createDataFrame([(i, T0 + i * DAY) for i in range(90)], "user_id long, signup_ts timestamp_ntz")
+    kept = keep_by_signup(people, "people")
+    for file in kept.inputFiles():
+        if "signup_month=2016-03" in file:
+            with open(file.removeprefix("file://"), "wb") as f:
+                f.write(b"made up for the test: not readable as Parquet")
+    rows = signed_up_between(kept, "2016-01-20", "2016-02-10")
+    assert rows.columns == people.columns
+    assert sorted(r.user_id for r in rows.collect()) == list(range(16, 38))
+
+
 def test_repeat_depositors_are_told_apart(spark, sf01):
     rows = models.repeat_deposit_model(spark, sf01)
     auc = evaluation.roc_auc_of(rows.select("user_id", "label", F.col("prob").alias("score"))).first()["auc"]
