@@ -1,11 +1,12 @@
 import datetime as dt
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from whalewatch.operators.synthesis import (
-    Entity, EntitySet, FeatureSet, compute, feature_synthesis, model_matrix, synthesize,
+    Entity, EntitySet, FeatureSet, compute, feature_synthesis, model_matrix, roll_up, synthesize,
 )
 
 T0 = dt.datetime(2016, 1, 4, 9, 0)
@@ -87,6 +88,15 @@ def test_selected_features_equal_full_columns(spark):
     assert sorted(map(tuple, part.collect())) == sorted(map(tuple, full.collect()))
 
 
+def test_kept_aggregates_spare_the_child_rows(spark):
+    es = small_set(spark)
+    feats = [f for f in synthesize(es) if f.dtype != "categorical"]
+    kept = roll_up(es, feats).localCheckpoint()
+    unread = replace(es, child=replace(es.child, df=es.child.df.where("false")), rolled_up=kept)
+    assert sorted(map(str, compute(unread, feats).collect())) == sorted(map(str, compute(es, feats).collect()))
+    assert sorted(map(str, compute(unread, feats[-5:]).collect())) == sorted(map(str, compute(es, feats[-5:]).collect()))
+
+
 def test_unsupported_depth_is_refused(spark):
     with pytest.raises(ValueError):
         synthesize(small_set(spark), max_depth=3)
