@@ -120,6 +120,20 @@ def test_runs_of_whole_copies_equal_all_pairs(spark):
     assert got == {ids[d]: places for d, places in want.items()}
 
 
+def test_sequences_are_compared_singly_only_where_runs_end(spark, monkeypatch):
+    run, again = words(1, 400), f"{words(2, 70)} " * 2
+    docs = docs_of(spark, [f"{words(3, 30)} {run}", f"{run} {words(4, 20)}", run, again, f"{words(5, 9)} {again}", None])
+    docs = docs.unionByName(docs.where("doc_id = 2"))
+    singly = []
+    sequences = passages.sequences
+    monkeypatch.setattr(passages, "sequences", lambda docs: singly.append(sequences(docs)) or singly[-1])
+    found = passages.described(docs.select("doc_id", "text"), 5, 2, 10)
+    rows = {(r.doc_id, r.start, r.end, r.removed) for r in passages.shared_runs(docs, found).collect()}
+    assert {(0, 30, 430, False), (1, 0, 400, True), (2, 0, 400, True)} == {r for r in rows if r[0] < 3}
+    assert {r[0] for r in rows} == {0, 1, 2, 3, 4}
+    assert singly[0].where("doc_id < 3").count() < 400  # of the 1,404 that the run has in its four places
+
+
 def test_all_paragraphs_that_meet_are_compared(spark):
     # the first two texts are alike; each of the others shares only a phrase with them
     def late(text):  # others come first in the order of nodes

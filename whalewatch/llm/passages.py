@@ -3,7 +3,9 @@
 Every run of RUN_WORDS words or more that documents share is found in full, wherever
 it stands. Of the word sequences of that length, only those are compared whose
 anchor, the shorter sequence in them with the smallest hash, stands in several
-documents. The first document with a run keeps it.
+documents. Neighbouring sequences with one anchor are compared as a whole where all
+documents with that anchor have the same ones, else each by itself. The first document
+with a run keeps it.
 
 Similar paragraphs may be shorter. A paragraph is a line of text. Very long lines are
 cut where their own words say so, after a word pair whose hash is the smallest within
@@ -39,6 +41,7 @@ BAND_ROWS = 3  # a single common phrase seldom brings paragraphs together
 MAX_BROADCAST_IDS = 500_000
 SMALL_CLUSTER = 64  # paragraphs
 TASK_PARAGRAPHS = 4096
+STRETCH = ("anchor", "at", "n", "digest")  # neighbouring word sequences with one anchor
 
 
 def n_bands(percent: int, recall: float) -> int:
@@ -87,17 +90,17 @@ def node(part: np.ndarray) -> np.uint64:
 
 
 def described(docs: DataFrame, n: int, bands: int, min_words: int) -> DataFrame:
-    """Each document's paragraphs, with their places, nodes and band keys, and the anchors of its long runs."""
+    """Each document's paragraphs, with their places, nodes and band keys, and the anchors of its word sequences."""
     seeds = mixed(np.arange(1, bands * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def describe(batches):
         for batch in batches:
-            first, last, nodes, keys, anchors, counts = [], [], [], [], [], []
+            first, last, nodes, keys, stretches, counts = [], [], [], [], [], []
             for text in batch["text"]:
                 data = (text.as_py() or "").encode()
                 words, opens, _ = word_hashes(data)
                 starts, ends = paragraphs(data, words, opens, min_words)
-                anchors.append(np.unique(anchored(words)[0]))
+                stretches.append(digested(words))
                 counts.append(len(starts))
                 if not len(starts):
                     continue
@@ -117,10 +120,10 @@ def described(docs: DataFrame, n: int, bands: int, min_words: int) -> DataFrame:
             by_text = lambda values, sizes: pa.ListArray.from_arrays(np.cumsum(np.r_[0, sizes]).astype(np.int32), values)
             of_paragraph = by_text(whole(keys), np.full(sum(counts), bands, np.int64))
             columns = [by_text(v, counts) for v in (whole(first), whole(last), whole(nodes), of_paragraph)]
-            columns.append(by_text(whole(anchors), list(map(len, anchors))))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "start", "end", "node", "keys", "anchors"])
+            columns += [by_text(whole(v), list(map(len, v))) for v in zip(*stretches)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "start", "end", "node", "keys", *STRETCH])
 
-    lists = "start array<long>, end array<long>, node array<long>, keys array<array<long>>, anchors array<long>"
+    lists = "start array<long>, end array<long>, node array<long>, keys array<array<long>>, " + ", ".join(f"{c} array<long>" for c in STRETCH)
     return docs.mapInArrow(describe, f"doc_id long, {lists}")
 
 
@@ -154,53 +157,72 @@ def anchored(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return anchors[starts], starts
 
 
+def digested(words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The columns STRETCH of a text; the digest is 0 where a sequence stands in the text more than once."""
+    anchors, starts = anchored(words)
+    if not len(starts):
+        return anchors, starts, starts, anchors
+    hashes = long_grams(words, RUN_WORDS)
+    sizes = np.diff(starts, append=len(hashes))
+    offsets = np.arange(len(hashes)) - np.repeat(starts, sizes)
+    digests = np.add.reduceat(mixed(hashes + offsets.astype(np.uint64)), starts)
+    ordered = np.sort(hashes)
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
+    if len(again):
+        digests[np.logical_or.reduceat(np.isin(hashes, again), starts)] = 0
+    return anchors, starts, sizes, digests
+
+
 def sequences(docs: DataFrame) -> DataFrame:
-    """Hashes of all sequences of RUN_WORDS words, a row for each anchor and place."""
+    """Places and hashes of the sequences of RUN_WORDS words whose anchor is one of the document's ``anchors``."""
 
     def describe(batches):
         for batch in batches:
-            ids, places, anchors, hashes, sizes = [], [], [], [], []
-            for i, text in enumerate(batch["text"]):
+            places, found, counts = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], []
+            for text, wanted in zip(batch["text"], batch["anchors"]):
                 words = word_hashes((text.as_py() or "").encode())[0]
-                found, starts = anchored(words)
-                if len(found):
-                    ids.append(np.full(len(found), i))
-                    places.append(starts)
-                    anchors.append(found)
-                    hashes.append(long_grams(words, RUN_WORDS))
-                    sizes.append(np.diff(starts, append=len(hashes[-1])))
-            if ids:
-                ends = np.cumsum(np.r_[0, np.concatenate(sizes)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(hashes).view(np.int64)))
-                columns = [pa.array(np.concatenate(places)), pa.array(np.concatenate(anchors).view(np.int64)), lists]
-                holders = batch["doc_id"].take(pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([holders, *columns], ["doc_id", "start", "anchor", "hashes"])
-
-    return docs.mapInArrow(describe, "doc_id long, start long, anchor long, hashes array<long>")
+                anchors, starts = anchored(words)
+                hashes = long_grams(words, RUN_WORDS) if len(starts) else anchors
+                here = np.isin(anchors.view(np.int64), wanted.values.to_numpy())
+                at = np.flatnonzero(np.repeat(here, np.diff(starts, append=len(hashes))))
+                places.append(at)
+                found.append(hashes[at])
+                counts.append(len(at))
+            holders = batch["doc_id"].take(pa.array(np.repeat(np.arange(len(counts)), counts)))
+            columns = [pa.array(np.concatenate(places)), pa.array(np.concatenate(found).view(np.int64))]
+            yield pa.RecordBatch.from_arrays([holders, *columns], ["doc_id", "at", "hash"])
+
+    return docs.select("doc_id", "text", "anchors").mapInArrow(describe, "doc_id long, at long, hash long")
 
 
 def only(docs: DataFrame, holders: DataFrame) -> DataFrame:
-    """The documents whose doc_id ``holders`` lists; a short list is sent to them, else both are shuffled."""
-    holders = stored(holders.select("doc_id").distinct())
-    return docs.join(F.broadcast(holders) if holders.count() <= MAX_BROADCAST_IDS else holders, "doc_id", "left_semi")
+    """The documents that ``holders`` lists, once each, with its columns; a short list is sent to them, else both are shuffled."""
+    holders = stored(holders)
+    return docs.join(F.broadcast(holders) if holders.count() <= MAX_BROADCAST_IDS else holders, "doc_id")
 
 
 def shared_runs(docs: DataFrame, found: DataFrame) -> DataFrame:
     """All runs of RUN_WORDS words or more that several documents hold, as :func:`repeated_passages` gives them."""
-    anchors = found.select("doc_id", F.explode("anchors").alias("anchor"))
-    spread = F.min("doc_id").alias("a"), F.max("doc_id").alias("b")
-    common = stored(anchors.groupBy("anchor").agg(*spread).where("a <> b").select("anchor"))
-    holders = anchors.join(common, "anchor", "left_semi")
-    held = sequences(only(docs, holders)).join(common, "anchor", "left_semi")
-    held = stored(held.select("doc_id", "start", F.posexplode("hashes").alias("i", "hash")).select("doc_id", (F.col("start") + F.col("i")).alias("at"), "hash"))
+    parts = found.where("doc_id is not null").select("doc_id", F.explode(F.arrays_zip(*STRETCH)).alias("part")).select("doc_id", "part.*")
+    spread = F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.min("digest").alias("low"), F.max("digest").alias("high")
+    common = parts.groupBy("anchor").agg(*spread).where("a <> b").selectExpr("anchor", "low = high and low <> 0 as alike")
+    parts = stored(parts.join(common, "anchor"))
+    single = parts.where("not alike").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    single = sequences(only(docs, single)).select("doc_id", "at", F.lit(1).cast("long").alias("n"), "hash")
+    held = stored(parts.where("alike").select("doc_id", "at", "n", F.col("digest").alias("hash")).unionByName(single))
+
+    def each(rows: DataFrame, key: str) -> DataFrame:
+        """A row for each sequence, made only where the rows of a document have come together."""
+        rows = rows.repartition(key).withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
+        return rows.withColumn("at", F.col("at") + F.col("i"))
 
     # neighbouring sequences that the same document holds first are one cluster
     stretch = lambda *keys: F.col("at") - F.dense_rank().over(Window.partitionBy(*keys).orderBy("at"))
-    first = held.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-    first = first.where("first.doc_id <> last").select("hash", F.col("first.doc_id").alias("keeper"), "first.at")
-    first = first.select("hash", "keeper", F.xxhash64("keeper", stretch("keeper")).alias("cluster"))
+    first = held.groupBy("hash").agg(F.min(F.struct("doc_id", "at", "n")).alias("first"), F.max("doc_id").alias("last"))
+    first = first.where("first.doc_id <> last").select("hash", F.col("first.doc_id").alias("keeper"), "first.at", "first.n")
+    first = each(first, "keeper").select("hash", "keeper", "i", F.xxhash64("keeper", stretch("keeper")).alias("cluster"))
 
-    runs = held.join(first, "hash").withColumn("stretch", stretch("doc_id", "cluster"))
+    runs = each(held.join(first.where("i = 0").drop("i"), "hash"), "doc_id").withColumn("stretch", stretch("doc_id", "cluster"))
     runs = runs.groupBy("doc_id", "cluster", "keeper", "stretch").agg(
         F.min("at").alias("start"), (F.max("at") + RUN_WORDS).alias("end")
     )
@@ -265,7 +287,7 @@ def repeated_passages(
 
     # one text of each of these paragraphs
     holders = pieces.join(clusters, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    full = with_texts(only(docs, holders), n, min_words).join(clusters, "node")
+    full = with_texts(only(docs, holders.select("doc_id").distinct()), n, min_words).join(clusters, "node")
     full = stored(full.dropDuplicates(["node"]))
 
     # the overlaps within each cluster
